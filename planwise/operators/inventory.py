@@ -95,10 +95,10 @@ def _by_material() -> Window:
     return Window.partitionBy("material_id").orderBy("fiscal_year", "fiscal_period")
 
 
-def _next_row() -> Window:
+def _next_row(*tie_breakers: str) -> Window:
     """Row order within a material; peers ordered by their values so lead/lag are deterministic."""
     return Window.partitionBy("material_id").orderBy(
-        "fiscal_year", "fiscal_period", "first_day_of_period", "starting_inventory", *FLOWS
+        "fiscal_year", "fiscal_period", "first_day_of_period", "starting_inventory", *FLOWS, *tie_breakers
     )
 
 
@@ -182,7 +182,7 @@ def inventory_projection_v1(combined: DataFrame, prices: DataFrame, cur: Current
         *[_within_year_running(fut[f]).alias(f"cum_{f}") for f in FLOWS],
         _stock_level(cur).alias("stock"),
     )
-    order = _next_row()
+    order = _next_row("asp_logic")
     plan_level = F.col("stock") + F.col("cum_production_plan") - F.col("cum_sales_plan")
     fc_level = F.col("stock") + F.col("cum_production_forecast") - F.col("cum_sales_forecast")
     next_stock = F.lead("stock").over(order)
