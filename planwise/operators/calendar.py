@@ -77,30 +77,38 @@ def current_fiscal_period(calendar: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -
 
 @dataclass(frozen=True)
 class CurrentPeriod:
-    """The current period as uncorrelated scalar subqueries.
+    """The current fiscal period as literal columns, resolved once when a job is built.
 
-    Spark evaluates each once per query and pushes comparisons with them into Parquet scans. All are
-    NULL when `as_of` lies outside the calendar; jobs then return no rows (see :meth:`guard`).
+    Comparisons with literals reach the Parquet scan (and partition pruning) as plain filters. All
+    three are NULL when `as_of` lies outside the calendar; jobs then return no rows (see :meth:`guard`).
     """
 
     first_day: Column
     fiscal_year: Column
     fiscal_period: Column
     as_of: dt.date
+    found: bool
+    first_day_value: dt.date | None = None
 
     @classmethod
-    def of(cls, calendar: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> "CurrentPeriod":
-        cur = current_fiscal_period(calendar, as_of)
+    def of_values(cls, as_of: dt.date, first_day, fiscal_year, fiscal_period) -> "CurrentPeriod":
         return cls(
-            first_day=cur.select("date").scalar(),
-            fiscal_year=cur.select("fiscal_year").scalar(),
-            fiscal_period=cur.select("fiscal_period").scalar(),
+            first_day=F.lit(first_day).cast("date"),
+            fiscal_year=F.lit(fiscal_year).cast("int"),
+            fiscal_period=F.lit(fiscal_period).cast("int"),
             as_of=as_of,
+            found=first_day is not None,
+            first_day_value=first_day,
         )
 
+    @classmethod
+    def of(cls, calendar: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> "CurrentPeriod":
+        row = current_fiscal_period(calendar, as_of).first()
+        return cls.of_values(as_of, *(row if row is not None else (None, None, None)))
+
     def guard(self, df: DataFrame) -> DataFrame:
         """Empty the result when there is no current period."""
-        return df.filter(self.first_day.isNotNull())
+        return df if self.found else df.filter(F.lit(False))
 
 
 def week_period_map(calendar: DataFrame, from_date: Column | None = None) -> DataFrame:
@@ -109,7 +117,11 @@ def week_period_map(calendar: DataFrame, from_date: Column | None = None) -> Dat
     A week spanning two periods belongs to the earlier one. With `from_date`, days before it are
     removed first, so a week keeps only the periods of its remaining days.
     """
-    days = calendar_days(calendar)
+    return weeks_of_days(calendar_days(calendar), from_date)
+
+
+def weeks_of_days(days: DataFrame, from_date: Column | None = None) -> DataFrame:
+    """week_period_map over already enriched calendar days."""
     if from_date is not None:
         days = days.filter(F.col("date") >= from_date)
     earliest = days.groupBy("YearWeekINT").agg(
@@ -121,3 +133,47 @@ def week_period_map(calendar: DataFrame, from_date: Column | None = None) -> Dat
         F.col("d.fiscal_period").alias("fiscal_period"),
         F.col("d.first_day_of_period").alias("first_day_of_period"),
     )
+
+
+class FiscalCalendar:
+    """The enriched calendar and its lookups (days, periods, week map), built once per job.
+
+    The calendar holds one row per day and does not grow with the business data (a few hundred
+    rows per year), so its lookups are cached in executor memory after first use and broadcast to the
+    facts they annotate; the current period is resolved once into literals.
+    """
+
+    def __init__(self, calendar: DataFrame):
+        self._days = calendar_days(calendar).cache()
+        self._periods = period_table(calendar).cache()
+        self._weeks = weeks_of_days(self._days).cache()
+
+    def days(self) -> DataFrame:
+        """One row per day: date, fiscal_year, fiscal_period, first_day_of_period, period_days_count,
+        is_first_day_of_period, YearWeekINT, fiscaldateint."""
+        return self._days
+
+    def periods(self) -> DataFrame:
+        """One row per period: fiscal_year, fiscal_period, first_day_of_period, period_days_count."""
+        return self._periods
+
+    def day_periods(self) -> DataFrame:
+        return self._days.select("date", "fiscal_year", "fiscal_period", "first_day_of_period")
+
+    def first_days(self) -> DataFrame:
+        return self._periods.select(F.col("first_day_of_period").alias("date"), "fiscal_year", "fiscal_period")
+
+    def week_map(self, from_date: dt.date | None = None) -> DataFrame:
+        """Week key -> period of the week's earliest day (on or after `from_date` when given)."""
+        if from_date is None:
+            return self._weeks
+        return weeks_of_days(self._days, F.lit(from_date))
+
+    def current(self, as_of: dt.date = DEFAULT_AS_OF) -> CurrentPeriod:
+        """The period containing `as_of` as literals (not found: all NULL)."""
+        row = (
+            self._days.filter(F.col("date") == F.lit(as_of))
+            .select("first_day_of_period", "fiscal_year", "fiscal_period")
+            .first()
+        )
+        return CurrentPeriod.of_values(as_of, *(row if row is not None else (None, None, None)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwise.functions.columns import conform, zero
-from planwise.operators.calendar import CurrentPeriod, first_days
+from planwise.operators.calendar import CurrentPeriod, FiscalCalendar
 
 KEYS = ["material_id", "fiscal_year", "fiscal_period"]
 FLOWS = ["sales_plan", "sales_forecast", "production_plan", "production_forecast"]
@@ -24,9 +24,9 @@ COMBINE_COLUMNS = (
 )
 
 
-def opening_stock(stock: DataFrame, calendar: DataFrame, first_year: int = 2025) -> DataFrame:
+def opening_stock(stock: DataFrame, calendar: FiscalCalendar, first_year: int = 2025) -> DataFrame:
     """Stock rows dated on a period's first day (from first_year on), one output row per stock row."""
-    starts = first_days(calendar).filter(F.col("fiscal_year") >= first_year)
+    starts = calendar.first_days().filter(F.col("fiscal_year") >= first_year)
     rows = stock.filter(F.col("material_id").isNotNull()).join(F.broadcast(starts), "date")
     out = rows.select(
         "material_id",

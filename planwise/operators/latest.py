@@ -2,8 +2,9 @@
 
 Two shapes cover every case, both safe under a hot key:
 
-* "value on the row with the greatest X" is one grouped ``max(struct(X, value))``: Spark combines it
-  map-side, so a material holding a third of the rows costs one partial aggregate, not one task;
+* "value on the row with the greatest X" is a grouped aggregate: the greatest value per (key, X),
+  then ``max_by(value, X)`` per key. Both are hash aggregates combined map-side, so a material holding
+  a third of the rows costs partial aggregates, never one task holding the whole group;
 * "all rows dated on the latest date" filters on the maximum. A global maximum is an uncorrelated
   scalar subquery (pushed into the Parquet scan); a maximum per key is a grouped aggregate joined
   back on (key, date), which AQE can broadcast or split when skewed.
@@ -24,22 +25,31 @@ ORDER_COLUMNS = (
 )
 
 
+def latest_by_date(rows: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """Per key: the greatest date and the greatest value (NULL lowest) among the key's rows on it.
+
+    Undated rows count only for a key without any dated row. Two hash aggregations: the greatest
+    value per (key, date), then the value at the greatest date (dates are unique per key by then).
+    """
+    per_date = rows.groupBy(key, date).agg(F.max(value).alias(value))
+    return per_date.groupBy(key).agg(
+        F.max(date).alias(date),
+        F.when(F.max(date).isNull(), F.max(F.when(F.col(date).isNull(), F.col(value))))
+        .otherwise(F.max_by(value, date))
+        .alias(value),
+    )
+
+
 def latest_lead_time(lead_times: DataFrame) -> DataFrame:
     """Per material: planned_delivery_time on its row with the greatest scheduled_date.
 
     Ties on the date go to the greatest lead time (NULL lowest); undated rows win only when the
     material has no dated row. Repeated rows change nothing.
     """
-    best = (
-        lead_times.filter(F.col("material_id").isNotNull())
-        .groupBy("material_id")
-        .agg(F.max(F.struct("scheduled_date", "planned_delivery_time")).alias("best"))
-    )
-    return best.select(
-        "material_id",
-        F.col("best.planned_delivery_time").alias("planned_delivery_time"),
-        F.col("best.scheduled_date").alias("scheduled_date"),
+    latest = latest_by_date(
+        lead_times.filter(F.col("material_id").isNotNull()), "material_id", "scheduled_date", "planned_delivery_time"
     )
+    return latest.select("material_id", "planned_delivery_time", "scheduled_date")
 
 
 def latest_plan_snapshot_pmn_date(plan: DataFrame, site: str = "PMN") -> DataFrame:
@@ -81,16 +91,10 @@ def latest_order_snapshot(orders: DataFrame) -> DataFrame:
 
 def latest_stock_per_material(stock: DataFrame) -> DataFrame:
     """Per material: its latest snapshot date and the greatest count on that date (NULL lowest)."""
-    best = (
-        stock.filter(F.col("material_id").isNotNull())
-        .groupBy("material_id")
-        .agg(F.max(F.struct("date", "unrestricted_inventory")).alias("best"))
-    )
-    return best.select(
-        "material_id",
-        F.col("best.date").alias("date"),
-        F.col("best.unrestricted_inventory").alias("unrestricted_inventory"),
+    latest = latest_by_date(
+        stock.filter(F.col("material_id").isNotNull()), "material_id", "date", "unrestricted_inventory"
     )
+    return latest.select("material_id", "date", "unrestricted_inventory")
 
 
 def current_production_orders(orders: DataFrame) -> DataFrame:

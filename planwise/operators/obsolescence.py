@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwise.functions.columns import conform, zero
-from planwise.operators.calendar import CurrentPeriod, period_table
+from planwise.operators.calendar import CurrentPeriod, FiscalCalendar
 
 KEYS = ["material_id", "fiscal_year", "fiscal_period"]
 OBSOLESCENCE_HORIZON_MONTHS = 12
@@ -28,10 +28,10 @@ def month_index(d: Column | str) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def candidate_periods(calendar: DataFrame, cur: CurrentPeriod, first_year: int) -> DataFrame:
+def candidate_periods(calendar: FiscalCalendar, cur: CurrentPeriod, first_year: int) -> DataFrame:
     """Periods starting on or after the current period's first day, from first_year on."""
     return (
-        period_table(calendar)
+        calendar.periods()
         .filter((F.col("first_day_of_period") >= cur.first_day) & (F.col("fiscal_year") >= first_year))
         .select("fiscal_year", "fiscal_period", "first_day_of_period", month_index("first_day_of_period").alias("mi"))
     )
@@ -39,7 +39,7 @@ def candidate_periods(calendar: DataFrame, cur: CurrentPeriod, first_year: int)
 
 def batch_obsolescence_period(
     batches: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     cur: CurrentPeriod,
     first_year: int = 2025,
     horizon_months: int = OBSOLESCENCE_HORIZON_MONTHS,

@@ -21,7 +21,7 @@ from planwise.functions.columns import (
     plain_lead_days,
     scaled_lead_days,
 )
-from planwise.operators.calendar import CurrentPeriod, day_periods, period_table
+from planwise.operators.calendar import CurrentPeriod, FiscalCalendar
 
 SHIFTED_PLAN_COLUMNS = (
     "material_id string, fiscal_year int, fiscal_period int, first_day_of_period date, units_plan decimal(38,2)"
@@ -32,15 +32,15 @@ def _lead(lead_time: DataFrame) -> DataFrame:
     return lead_time.select("material_id", "planned_delivery_time")
 
 
-def _target_period(calendar: DataFrame) -> DataFrame:
+def _target_period(calendar: FiscalCalendar) -> DataFrame:
     """target_date -> the fiscal period containing it."""
-    return day_periods(calendar).withColumnRenamed("date", "target_date")
+    return calendar.day_periods().withColumnRenamed("date", "target_date")
 
 
 def shift_plan(
     plan_rows: DataFrame,
     lead_time: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     offset: str = "half_period",
     scale_lead: bool = True,
 ) -> DataFrame:
@@ -54,7 +54,7 @@ def shift_plan(
     per_period = plan_rows.groupBy("material_id", "fiscal_year", "fiscal_period").agg(
         F.sum("units_plan").alias("units_plan")
     )
-    anchored = per_period.join(F.broadcast(period_table(calendar)), ["fiscal_year", "fiscal_period"])
+    anchored = per_period.join(F.broadcast(calendar.periods()), ["fiscal_year", "fiscal_period"])
     with_lead = anchored.join(_lead(lead_time), "material_id", "left")
     lead_days = scaled_lead_days("planned_delivery_time") if scale_lead else plain_lead_days("planned_delivery_time")
     offset_days = F.col("period_days_count") if offset == "half_period" else F.lit(15)
@@ -70,14 +70,14 @@ def shift_plan(
     return conform(out, SHIFTED_PLAN_COLUMNS)
 
 
-def plan_shifted_v1(plan_pmn_date: DataFrame, lead_time: DataFrame, calendar: DataFrame, first_year: int = 2025):
+def plan_shifted_v1(plan_pmn_date: DataFrame, lead_time: DataFrame, calendar: FiscalCalendar, first_year: int = 2025):
     """Plan of the latest PMN date (valid, non-excluded materials, target year >= first_year), shifted by
     half a period plus the scaled lead time."""
     rows = plan_pmn_date.filter(not_excluded("material_id") & (F.col("fiscal_year") >= first_year))
     return shift_plan(rows, lead_time, calendar, offset="half_period", scale_lead=True)
 
 
-def plan_shifted_v2(plan_per_site: DataFrame, lead_time: DataFrame, calendar: DataFrame) -> DataFrame:
+def plan_shifted_v2(plan_per_site: DataFrame, lead_time: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Plan of each site's latest file, shifted by 15 days plus the unscaled lead time; no filters."""
     return shift_plan(plan_per_site, lead_time, calendar, offset="fixed", scale_lead=False)
 
@@ -85,7 +85,7 @@ def plan_shifted_v2(plan_per_site: DataFrame, lead_time: DataFrame, calendar: Da
 def shift_orders(
     order_rows: DataFrame,
     lead_time: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     scale_lead: bool,
     yield_factor=YIELD_FACTOR,
 ) -> DataFrame:
@@ -112,26 +112,26 @@ def shift_orders(
     )
 
 
-def forecast_shifted_v1(orders_latest: DataFrame, lead_time: DataFrame, calendar: DataFrame, first_year: int = 2025):
+def forecast_shifted_v1(orders_latest: DataFrame, lead_time: DataFrame, calendar: FiscalCalendar, first_year: int = 2025):
     """Latest-extract orders (valid, non-excluded materials, start year >= first_year), yield-discounted,
     moved by the scaled lead time."""
     rows = orders_latest.filter(not_excluded("material_id") & (F.year("bsc_start") >= first_year))
     return shift_orders(rows, lead_time, calendar, scale_lead=True)
 
 
-def forecast_shifted_v2(orders_latest: DataFrame, lead_time: DataFrame, calendar: DataFrame) -> DataFrame:
+def forecast_shifted_v2(orders_latest: DataFrame, lead_time: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """All latest-extract orders, yield-discounted, moved by the unscaled lead time."""
     return shift_orders(orders_latest, lead_time, calendar, scale_lead=False)
 
 
-def forecast_shifted_dev(orders_latest: DataFrame, lead_time: DataFrame, calendar: DataFrame) -> DataFrame:
+def forecast_shifted_dev(orders_latest: DataFrame, lead_time: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """As forecast_shifted_v2 without the yield factor."""
     return shift_orders(orders_latest, lead_time, calendar, scale_lead=False, yield_factor=None)
 
 
-def _start_period(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+def _start_period(orders: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Orders with the fiscal period of their basic start (rows outside the calendar drop)."""
-    starts = day_periods(calendar).select(
+    starts = calendar.day_periods().select(
         F.col("date").alias("bsc_start"), "fiscal_year", "fiscal_period"
     )
     return orders.join(F.broadcast(starts), "bsc_start")
@@ -158,7 +158,7 @@ def fact_production(
     plan_pmn_date: DataFrame,
     orders_latest: DataFrame,
     prices: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     cur: CurrentPeriod,
     first_year: int = 2025,
 ) -> DataFrame:
@@ -179,7 +179,7 @@ def fact_production(
     last_file = order_groups.agg(F.max("file_name")).scalar()
     keys = ["material_id", "fiscal_year", "fiscal_period"]
     joined = plan.join(order_groups, keys, "full")
-    periods = period_table(calendar).select("fiscal_year", "fiscal_period", "first_day_of_period")
+    periods = calendar.periods().select("fiscal_year", "fiscal_period", "first_day_of_period")
     dated = joined.join(F.broadcast(periods), ["fiscal_year", "fiscal_period"])
     price = prices.select(
         "material_id",
@@ -215,7 +215,7 @@ def produced_materials(fact: DataFrame) -> DataFrame:
 def fact_production_archive(
     plan_pmn_date: DataFrame,
     orders_latest: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     cur: CurrentPeriod,
     first_year: int = 2025,
 ) -> DataFrame:
@@ -230,7 +230,7 @@ def fact_production_archive(
         F.sum(_actual_output(cur)).alias("units_actual"),
     )
     keys = ["material_id", "fiscal_year", "fiscal_period"]
-    periods = period_table(calendar).select("fiscal_year", "fiscal_period", "first_day_of_period")
+    periods = calendar.periods().select("fiscal_year", "fiscal_period", "first_day_of_period")
     out = plan.join(groups, keys, "full").join(F.broadcast(periods), ["fiscal_year", "fiscal_period"])
     return cur.guard(
         conform(
@@ -241,9 +241,9 @@ def fact_production_archive(
     )
 
 
-def production_listing(plan_per_key: DataFrame, calendar: DataFrame) -> DataFrame:
+def production_listing(plan_per_key: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Latest plan rows per key in calendar periods with source site code and a placeholder forecast of 100."""
-    periods = period_table(calendar).select("fiscal_year", "fiscal_period", "first_day_of_period")
+    periods = calendar.periods().select("fiscal_year", "fiscal_period", "first_day_of_period")
     rows = plan_per_key.filter(F.col("material_id").isNotNull()).join(
         F.broadcast(periods), ["fiscal_year", "fiscal_period"]
     )
@@ -266,13 +266,13 @@ def production_listing(plan_per_key: DataFrame, calendar: DataFrame) -> DataFram
 def lead_time_audit_orders(
     orders_latest: DataFrame,
     lead_time: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     cur: CurrentPeriod,
     first_year: int = 2025,
 ) -> DataFrame:
     """Each latest-extract order next to its lead-time shifted start and period, with the quantity
     it contributes (yield-adjusted order quantity from the current period, delivered before)."""
-    days = day_periods(calendar)
+    days = calendar.day_periods()
     original = days.select(
         F.col("date").alias("bsc_start"),
         F.col("first_day_of_period").alias("original_first_day_of_period"),
@@ -322,16 +322,16 @@ def lead_time_audit_orders(
     )
 
 
-def lead_time_audit_plan(plan_per_site: DataFrame, lead_time: DataFrame, calendar: DataFrame) -> DataFrame:
+def lead_time_audit_plan(plan_per_site: DataFrame, lead_time: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Each latest-per-site plan row next to its lead-time shifted period (first day + 15 + scaled
     lead), the mid-period day and the half-period based date the audit also shows."""
-    periods = period_table(calendar).select(
+    periods = calendar.periods().select(
         "fiscal_year",
         "fiscal_period",
         F.col("first_day_of_period").alias("original_first_day_of_period"),
         "period_days_count",
     )
-    shifted = day_periods(calendar).select(
+    shifted = calendar.day_periods().select(
         F.col("date").alias("shifted_date"),
         F.col("first_day_of_period").alias("otif_first_day_of_period"),
         F.col("fiscal_year").alias("otif_fiscal_year"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwise.functions.columns import conform
-from planwise.operators.calendar import CurrentPeriod, week_period_map
+from planwise.operators.calendar import CurrentPeriod, FiscalCalendar
 
 NET_SALES = "NORMALIZED_NET_SALES"
 UNITS = "NORMALIZED_UNITS"
@@ -22,18 +22,19 @@ KEYS = ["material_id", "fiscal_year", "fiscal_period"]
 def newest_release_weeks(forecast: DataFrame) -> DataFrame:
     """One row per (material_id, ForecastWeek, ForecastYear): the greatest ForecastValue (NULL lowest)
     of the newest release (greatest FileYear, then FilePeriod). Markets are not summed; load time and
-    arrival order play no part. Rows without a material are ignored."""
-    best = (
+    arrival order play no part. Rows without a material are ignored.
+
+    Two hash aggregations: the greatest value per (week key, release), then the value of the newest
+    release per week key (releases are unique per key after the first step).
+    """
+    keys = ["material_id", "ForecastWeek", "ForecastYear"]
+    release = (F.col("file_year").cast("long") * 1000 + F.col("file_period")).alias("release")
+    per_release = (
         forecast.filter(F.col("material_id").isNotNull())
-        .groupBy("material_id", "ForecastWeek", "ForecastYear")
-        .agg(F.max(F.struct("file_year", "file_period", "ForecastValue")).alias("best"))
-    )
-    return best.select(
-        "material_id",
-        "ForecastWeek",
-        "ForecastYear",
-        F.col("best.ForecastValue").alias("ForecastValue"),
+        .groupBy(*keys, release)
+        .agg(F.max("ForecastValue").alias("ForecastValue"))
     )
+    return per_release.groupBy(*keys).agg(F.max_by("ForecastValue", "release").alias("ForecastValue"))
 
 
 def weeks_to_periods(weeks: DataFrame, week_map: DataFrame) -> DataFrame:
@@ -52,9 +53,9 @@ ORDERS_FORECAST_COLUMNS = (
 )
 
 
-def orders_forecast(forecast: DataFrame, calendar: DataFrame) -> DataFrame:
+def orders_forecast(forecast: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Demand forecast per material and fiscal period from the newest release of each week."""
-    weeks = weeks_to_periods(newest_release_weeks(forecast), week_period_map(calendar))
+    weeks = weeks_to_periods(newest_release_weeks(forecast), calendar.week_map())
     out = weeks.groupBy(*KEYS, "first_day_of_period").agg(F.sum("ForecastValue").alias("forecast"))
     return conform(out, ORDERS_FORECAST_COLUMNS)
 
@@ -70,10 +71,10 @@ def _price_by_month(prices: DataFrame, price_col: str) -> DataFrame:
 
 def forecast_release_amount(
     forecast: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     prices: DataFrame,
     first_year: int | None = 2025,
-    from_date: Column | None = None,
+    from_date=None,
     price_col: str = "asp_logic",
 ) -> DataFrame:
     """Forecast units per material and period from the newest release, valued at the month's price.
@@ -85,7 +86,7 @@ def forecast_release_amount(
     weeks = newest_release_weeks(forecast)
     if first_year is not None:
         weeks = weeks.filter(F.col("ForecastYear") >= first_year)
-    placed = weeks_to_periods(weeks, week_period_map(calendar, from_date))
+    placed = weeks_to_periods(weeks, calendar.week_map(from_date))
     per_period = placed.groupBy(*KEYS, "first_day_of_period").agg(F.sum("ForecastValue").alias("units"))
     priced = per_period.join(_price_by_month(prices, price_col), KEYS, "left")
     out = priced.groupBy(*KEYS, "first_day_of_period", "asp_logic").agg(
@@ -109,13 +110,13 @@ PIVOT_COLUMNS = (
 )
 
 
-def _match_fiscal_date(commercial: DataFrame, calendar: DataFrame) -> DataFrame:
+def _match_fiscal_date(commercial: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Commercial rows of the two pivot accounts matched to the calendar day of fiscal_date_int."""
-    days = calendar.select(F.col("fiscaldateint").alias("fiscal_date_int"), F.col("date").alias("matched_date"))
+    days = calendar.days().select(F.col("fiscaldateint").alias("fiscal_date_int"), F.col("date").alias("matched_date"))
     return commercial.filter(F.col("acount").isin(PIVOT_ACCOUNTS)).join(F.broadcast(days), "fiscal_date_int")
 
 
-def account_pivot(commercial: DataFrame, calendar: DataFrame) -> DataFrame:
+def account_pivot(commercial: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Net sales and units side by side per (material, month, year, matched day), all channels summed."""
     rows = _match_fiscal_date(commercial, calendar)
     pivoted = (
@@ -133,7 +134,7 @@ def account_pivot(commercial: DataFrame, calendar: DataFrame) -> DataFrame:
     return conform(pivoted, PIVOT_COLUMNS)
 
 
-def latest_scenario_forecast(commercial_forecast: DataFrame, calendar: DataFrame) -> DataFrame:
+def latest_scenario_forecast(commercial_forecast: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Commercial forecast of the latest cycle per target month (across years, scenarios and materials),
     net sales and units side by side.
 
@@ -233,14 +234,14 @@ def fact_sales_archive(
     forecast: DataFrame,
     plan_pivot: DataFrame,
     actual_pivot: DataFrame,
-    calendar: DataFrame,
+    calendar: FiscalCalendar,
     prices: DataFrame,
     cur: CurrentPeriod,
     first_year: int = 2025,
 ) -> DataFrame:
     """Earlier sales fact: forecast only from the current period on (older price column), plan from
     first_year, actuals of first_year only; all materials, no actual switch."""
-    f = forecast_release_amount(forecast, calendar, prices, first_year=None, from_date=cur.first_day, price_col="asp")
+    f = forecast_release_amount(forecast, calendar, prices, first_year=None, from_date=cur.first_day_value, price_col="asp")
     plan = plan_pivot.filter(F.col("fiscal_year") >= first_year)
     actual = actual_pivot.filter(F.col("fiscal_year") == first_year)
     out = _combine_sales(f, plan, actual)

@@ -31,8 +31,8 @@ class PlanningContext:
         self.src = PlanningSources(spark, source_dir)
         self.as_of = as_of
         self.first_year = first_year
-        self.calendar = self.src.calendar()
-        self.cur = cal.CurrentPeriod.of(self.calendar, as_of)
+        self.calendar = cal.FiscalCalendar(self.src.calendar())
+        self.cur = self.calendar.current(as_of)
 
     # Shared building blocks --------------------------------------------------------------------
     def lead_time(self) -> DataFrame:
@@ -267,31 +267,33 @@ def lead_time_audit_plan(spark, source_dir) -> DataFrame:
 def orders_forecast(spark, source_dir) -> DataFrame:
     """Demand forecast per material and fiscal period from the newest release of each week."""
     src = PlanningSources(spark, source_dir)
-    return sales.orders_forecast(src.forecast_releases(), src.calendar())
+    return sales.orders_forecast(src.forecast_releases(), cal.FiscalCalendar(src.calendar()))
 
 
 def sales_forecast_release_amount(spark, source_dir, first_year=FIRST_YEAR) -> DataFrame:
     """Newest-release forecast units per material and period valued at the month's price."""
     src = PlanningSources(spark, source_dir)
-    return sales.sales_forecast_release_amount(src.forecast_releases(), src.calendar(), src.unit_prices(), first_year)
+    return sales.sales_forecast_release_amount(
+        src.forecast_releases(), cal.FiscalCalendar(src.calendar()), src.unit_prices(), first_year
+    )
 
 
 def sales_plan_pivot(spark, source_dir) -> DataFrame:
     """Commercial plan with net sales and units side by side."""
     src = PlanningSources(spark, source_dir)
-    return sales.account_pivot(src.commercial_plan(), src.calendar())
+    return sales.account_pivot(src.commercial_plan(), cal.FiscalCalendar(src.calendar()))
 
 
 def sales_actual_pivot(spark, source_dir) -> DataFrame:
     """Commercial actuals with net sales and units side by side."""
     src = PlanningSources(spark, source_dir)
-    return sales.account_pivot(src.commercial_actual(), src.calendar())
+    return sales.account_pivot(src.commercial_actual(), cal.FiscalCalendar(src.calendar()))
 
 
 def latest_scenario_forecast(spark, source_dir) -> DataFrame:
     """Commercial forecast of the latest cycle per target month."""
     src = PlanningSources(spark, source_dir)
-    return sales.latest_scenario_forecast(src.commercial_forecast(), src.calendar())
+    return sales.latest_scenario_forecast(src.commercial_forecast(), cal.FiscalCalendar(src.calendar()))
 
 
 def fact_sales(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
@@ -307,9 +309,10 @@ def fact_sales_archive(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_
 def final_sales(spark, source_dir) -> DataFrame:
     """Demand forecast next to the commercial plan per material and period."""
     src = PlanningSources(spark, source_dir)
+    calendar = cal.FiscalCalendar(src.calendar())
     return sales.final_sales(
-        sales.orders_forecast(src.forecast_releases(), src.calendar()),
-        sales.account_pivot(src.commercial_plan(), src.calendar()),
+        sales.orders_forecast(src.forecast_releases(), calendar),
+        sales.account_pivot(src.commercial_plan(), calendar),
     )
 
 
