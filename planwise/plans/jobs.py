@@ -9,7 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from planwise.operators import analytics as ana
+from planwise.operators import approximate as approx
 from planwise.operators import calendar as cal
 from planwise.operators import inventory as inv
 from planwise.operators import latest
@@ -17,7 +20,8 @@ from planwise.operators import materials as mat
 from planwise.operators import obsolescence as obs
 from planwise.operators import production as prod
 from planwise.operators import sales
-from planwise.sources.tables import PlanningSources
+from planwise.operators import sequential as seq
+from planwise.sources.tables import MATERIAL_COLUMNS, PlanningSources
 
 DEFAULT_AS_OF = cal.DEFAULT_AS_OF
 FIRST_YEAR = 2025
@@ -26,9 +30,16 @@ FIRST_YEAR = 2025
 class PlanningContext:
     """Sources plus the as-of parameters, with the shared intermediate results every job composes."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, first_year: int = FIRST_YEAR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        as_of: dt.date = DEFAULT_AS_OF,
+        first_year: int = FIRST_YEAR,
+        materials: list[str] | None = None,
+    ):
         self.spark = spark
-        self.src = PlanningSources(spark, source_dir)
+        self.src = PlanningSources(spark, source_dir, materials)
         self.as_of = as_of
         self.first_year = first_year
         self.calendar = cal.FiscalCalendar(self.src.calendar())
@@ -39,16 +50,16 @@ class PlanningContext:
         return latest.latest_lead_time(self.src.lead_times())
 
     def plan_pmn_date(self) -> DataFrame:
-        return latest.latest_plan_snapshot_pmn_date(self.src.production_plan())
+        return self.src.narrowed(latest.latest_plan_snapshot_pmn_date(self.src.production_plan()))
 
     def plan_per_site(self) -> DataFrame:
-        return latest.latest_plan_snapshot_per_site(self.src.production_plan())
+        return self.src.narrowed(latest.latest_plan_snapshot_per_site(self.src.production_plan()))
 
     def plan_per_key(self) -> DataFrame:
         return latest.latest_plan_snapshot_per_key(self.src.production_plan())
 
     def orders_latest(self) -> DataFrame:
-        return latest.latest_order_snapshot(self.src.production_orders())
+        return self.src.narrowed(latest.latest_order_snapshot(self.src.production_orders()))
 
     def fact_production(self) -> DataFrame:
         return prod.fact_production(
@@ -133,6 +144,9 @@ class PlanningContext:
     def with_obsolescence_netted(self) -> DataFrame:
         return obs.inventory_with_obsolescence_netted(self.projection_v2(), self.obsolescence(), self.cur)
 
+    def current_orders(self) -> DataFrame:
+        return latest.current_production_orders(self.src.production_orders())
+
 
 def _ctx(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> PlanningContext:
     return PlanningContext(spark, source_dir, as_of, first_year)
@@ -382,3 +396,163 @@ def inventory_with_obsolescence(spark, source_dir, as_of=DEFAULT_AS_OF, first_ye
 def inventory_with_obsolescence_netted(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
     """Projection net of obsolescence with all earlier demand netted against cumulative obsolescence."""
     return _ctx(spark, source_dir, as_of, first_year).with_obsolescence_netted()
+
+
+# Reports -------------------------------------------------------------------------------------------
+
+
+def price_fanout_report(spark, source_dir) -> DataFrame:
+    """Material-months carrying more than one price row."""
+    return ana.price_fanout_report(PlanningSources(spark, source_dir).unit_prices())
+
+
+def forecast_accuracy(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Actual units of past periods against the forecast released before each period."""
+    c = _ctx(spark, source_dir, as_of)
+    return ana.forecast_accuracy(c.actual_pivot(), c.src.forecast_releases(), c.calendar, c.cur)
+
+
+def forecast_bias_by_hierarchy(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Forecast bias per product hierarchy level and year."""
+    c = _ctx(spark, source_dir, as_of)
+    accuracy = ana.forecast_accuracy(c.actual_pivot(), c.src.forecast_releases(), c.calendar, c.cur)
+    return ana.forecast_bias_by_hierarchy(accuracy, c.src.material_master())
+
+
+def production_plan_adherence(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Planned against delivered production per material and past period."""
+    c = _ctx(spark, source_dir, as_of)
+    return ana.production_plan_adherence(c.src.production_plan(), c.current_orders(), c.calendar, c.cur)
+
+
+def cycle_time_vs_lead_time(spark, source_dir) -> DataFrame:
+    """Actual production cycle time per material against its latest planned delivery time."""
+    src = PlanningSources(spark, source_dir)
+    return ana.cycle_time_vs_lead_time(
+        latest.current_production_orders(src.production_orders()), latest.latest_lead_time(src.lead_times())
+    )
+
+
+def stockout_first_period(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
+    """First future period of negative projected inventory per material."""
+    c = _ctx(spark, source_dir, as_of, first_year)
+    return ana.stockout_first_period(c.projection_v2(), c.cur)
+
+
+def inventory_value_rollup(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
+    """Projected inventory value by product hierarchy with subtotals per future period."""
+    c = _ctx(spark, source_dir, as_of, first_year)
+    return ana.inventory_value_rollup(c.projection_v1(), c.src.material_master(), c.cur)
+
+
+def obsolescence_by_value_stream(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
+    """Obsolete stock value per value stream and period."""
+    c = _ctx(spark, source_dir, as_of, first_year)
+    return ana.obsolescence_by_value_stream(c.obsolescence(), c.src.material_master())
+
+
+def batch_expiry_aging(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current batch stock per material by months left to expiry."""
+    c = _ctx(spark, source_dir, as_of)
+    return ana.batch_expiry_aging(c.src.batch_stock(), c.cur)
+
+
+def expired_stock_on_hand(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Batches on hand at the current snapshot although already expired."""
+    c = _ctx(spark, source_dir, as_of)
+    return ana.expired_stock_on_hand(c.src.batch_stock(), c.cur)
+
+
+def abc_classification(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A/B/C classes by share of net sales over the last twelve periods."""
+    c = _ctx(spark, source_dir, as_of)
+    return ana.abc_classification(c.actual_pivot(), c.calendar, c.cur)
+
+
+def top_obsolescence_materials(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
+    """The twenty materials with the most stock value becoming obsolete in the next twelve periods."""
+    c = _ctx(spark, source_dir, as_of, first_year)
+    return ana.top_obsolescence_materials(c.obsolescence(), c.calendar, c.cur)
+
+
+def plan_waterfall(spark, source_dir) -> DataFrame:
+    """Change of planned units per plan file against the site's previous file."""
+    return ana.plan_waterfall(PlanningSources(spark, source_dir).production_plan())
+
+
+def forecast_release_waterfall(spark, source_dir) -> DataFrame:
+    """Change of the period forecast per release against the previous release."""
+    src = PlanningSources(spark, source_dir)
+    return ana.forecast_release_waterfall(src.forecast_releases(), cal.FiscalCalendar(src.calendar()))
+
+
+def sales_channel_mix(spark, source_dir) -> DataFrame:
+    """Share of each channel in a material's yearly actual net sales."""
+    return ana.sales_channel_mix(PlanningSources(spark, source_dir).commercial_actual())
+
+
+def plan_vs_actual_sales_variance(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Commercial plan against actuals per material and past period."""
+    c = _ctx(spark, source_dir, as_of)
+    return ana.plan_vs_actual_sales_variance(c.plan_pivot(), c.actual_pivot(), c.cur)
+
+
+def seasonality_index(spark, source_dir) -> DataFrame:
+    """Seasonality index of actual units per material and calendar month."""
+    src = PlanningSources(spark, source_dir)
+    return ana.seasonality_index(sales.account_pivot(src.commercial_actual(), cal.FiscalCalendar(src.calendar())))
+
+
+def orphan_material_report(spark, source_dir) -> DataFrame:
+    """Material ids used by planning sources but missing from the material master."""
+    src = PlanningSources(spark, source_dir)
+    used = {
+        name: src.clean(name).select(F.col(col).alias("material_id"))
+        for name, col in MATERIAL_COLUMNS.items()
+        if name != "material_master"
+    }
+    return mat.orphan_material_report(src.material_master(), used)
+
+
+def material_projection_check(
+    spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR, materials: list[str] | tuple[str, ...] = ("3000000",)
+) -> DataFrame:
+    """Obsolescence-netted projection for a list of materials, as planners spot-check them.
+
+    Every per-material source is narrowed to the list before any join, after the catalog-wide
+    selections (latest plan and order files) that do not depend on the material.
+    """
+    wanted = sorted({m.rstrip(" ") for m in materials})
+    c = PlanningContext(spark, source_dir, as_of, first_year, materials=wanted)
+    rows = c.with_obsolescence_netted().filter(F.col("material_id").isin(wanted))
+    return rows.select(
+        *inv.KEYS, "first_day_of_period", "starting_inventory", "inventoy_plan", "inventoy_forecast", "obsolescence_qty"
+    ).orderBy(*inv.KEYS)
+
+
+def constrained_inventory_projection(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
+    """Forecast inventory floored at zero with lost sales per period."""
+    c = _ctx(spark, source_dir, as_of, first_year)
+    return seq.constrained_inventory_projection(c.projection_v2(), c.cur)
+
+
+def fefo_batch_consumption(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR) -> DataFrame:
+    """First-expiry-first-out consumption of current batches by forecast demand."""
+    c = _ctx(spark, source_dir, as_of, first_year)
+    return seq.fefo_batch_consumption(c.projection_v2(), c.src.batch_stock(), c.cur)
+
+
+def approx_cycle_time_percentiles(spark, source_dir) -> DataFrame:
+    """Approximate median and 90th percentile production cycle time per material."""
+    src = PlanningSources(spark, source_dir)
+    return approx.approx_cycle_time_percentiles(latest.current_production_orders(src.production_orders()))
+
+
+def approx_lead_time_percentiles(spark, source_dir) -> DataFrame:
+    """Approximate spread of planned delivery time per material."""
+    return approx.approx_lead_time_percentiles(PlanningSources(spark, source_dir).lead_times())
+
+
+def approx_release_coverage(spark, source_dir) -> DataFrame:
+    """Approximate distinct materials and markets per forecast release."""
+    return approx.approx_release_coverage(PlanningSources(spark, source_dir).forecast_releases())

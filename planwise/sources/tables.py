@@ -124,9 +124,10 @@ class PlanningSources:
     ``material_id`` for the material, ``fiscal_year``/``fiscal_period`` for integer fiscal keys.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, materials: list[str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.materials = materials
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -137,6 +138,16 @@ class PlanningSources:
     def clean(self, name: str) -> DataFrame:
         return clean_source(name, self.raw(name))
 
+    def narrowed(self, df: DataFrame) -> DataFrame:
+        """Rows of the chosen materials only, when the sources are narrowed to a material list.
+
+        Only for sources whose every use is per material; catalog-wide selections (latest plan and
+        order files) narrow their result instead.
+        """
+        if self.materials is None:
+            return df
+        return df.filter(F.col("material_id").isin(self.materials))
+
     # Working forms -------------------------------------------------------------------------
 
     def calendar(self) -> DataFrame:
@@ -155,18 +166,20 @@ class PlanningSources:
 
     def lead_times(self) -> DataFrame:
         r = self.raw("lead_times")
-        return r.select(trim_id("material").alias("material_id"), "planned_delivery_time", "scheduled_date")
+        return self.narrowed(
+            r.select(trim_id("material").alias("material_id"), "planned_delivery_time", "scheduled_date")
+        )
 
     def unit_prices(self) -> DataFrame:
         r = self.raw("unit_prices")
-        return r.select(
+        return self.narrowed(r.select(
             trim_id("material").alias("material_id"),
             "date",
             F.year("date").alias("price_year"),
             F.month("date").alias("price_month"),
             "asp_logic",
             "asp",
-        )
+        ))
 
     def production_plan(self) -> DataFrame:
         return self.clean("production_plan")
@@ -176,14 +189,14 @@ class PlanningSources:
 
     def stock_snapshots(self) -> DataFrame:
         r = self.raw("stock_snapshots")
-        return r.select(trim_id("material_no").alias("material_id"), "date", "unrestricted_inventory")
+        return self.narrowed(r.select(trim_id("material_no").alias("material_id"), "date", "unrestricted_inventory"))
 
     def batch_stock(self) -> DataFrame:
-        return self.clean("batch_stock")
+        return self.narrowed(self.clean("batch_stock"))
 
     def forecast_releases(self) -> DataFrame:
         r = self.raw("forecast_releases")
-        return r.select(
+        return self.narrowed(r.select(
             trim_id("Material").alias("material_id"),
             "Market",
             "ForecastWeek",
@@ -192,13 +205,13 @@ class PlanningSources:
             F.col("FileYear").cast("int").alias("file_year"),
             F.col("FilePeriod").cast("int").alias("file_period"),
             "loaded_at",
-        )
+        ))
 
     def commercial_plan(self) -> DataFrame:
-        return self.clean("commercial_plan")
+        return self.narrowed(self.clean("commercial_plan"))
 
     def commercial_actual(self) -> DataFrame:
-        return self.clean("commercial_actual")
+        return self.narrowed(self.clean("commercial_actual"))
 
     def commercial_forecast(self) -> DataFrame:
         return self.clean("commercial_forecast")
