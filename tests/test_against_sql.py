@@ -1,4 +1,7 @@
-"""Every job that has a SQL statement of its result returns exactly those rows (as a multiset)."""
+"""Every job that has a SQL statement of its result returns exactly those rows (as a multiset), on the
+regular sample and on the odd sample (NULL ids, repeated rows, repeated keys)."""
+
+import os
 
 import pytest
 
@@ -6,14 +9,18 @@ from compare import diff, duck_over, rows_of_duck, rows_of_spark
 from planwise.operators import sql
 from planwise.plans import jobs
 
+SAMPLES = ["sf0.01", "odd"]
+
 
 @pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_over(sf001)
+def ducks(data_root):
+    return {s: duck_over(os.path.join(data_root, s)) for s in SAMPLES}
 
 
+@pytest.mark.parametrize("sample", SAMPLES)
 @pytest.mark.parametrize("name", sql.available())
-def test_job_matches_sql(spark, sf001, duck, name):
-    df = getattr(jobs, name)(spark, sf001)
-    problem = diff(rows_of_spark(df), rows_of_duck(duck, sql.statement(name), df.columns))
+def test_job_matches_sql(spark, data_root, ducks, sample, name):
+    source = os.path.join(data_root, sample)
+    df = getattr(jobs, name)(spark, source)
+    problem = diff(rows_of_spark(df), rows_of_duck(ducks[sample], sql.statement(name), df.columns))
     assert not problem, problem
