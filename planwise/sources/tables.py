@@ -39,7 +39,7 @@ SOURCE_SCHEMAS: dict[str, str] = {
     ),
     "production_orders": (
         "order_id bigint, material_id string, doc_date date, bsc_start date, act_finish_date date, "
-        "order_quantity decimal(18,3), del_quantity decimal(18,3), file_name string, loaded_at timestamp"
+        "order_quantity decimal(18,3), del_quantity decimal(18,3), file_name string, loaded_at timestamp_ntz"
     ),
     "stock_snapshots": "material_no string, date date, unrestricted_inventory decimal(18,3)",
     "batch_stock": (
@@ -48,7 +48,7 @@ SOURCE_SCHEMAS: dict[str, str] = {
     ),
     "forecast_releases": (
         "Material string, Market string, ForecastWeek int, ForecastYear int, ForecastValue decimal(18,2), "
-        "FileYear string, FilePeriod string, loaded_at timestamp"
+        "FileYear string, FilePeriod string, loaded_at timestamp_ntz"
     ),
     "commercial_plan": (
         "material_id string, channel string, year int, month int, fiscal_date_int int, acount string, "
@@ -185,7 +185,7 @@ class PlanningSources:
         return self.clean("production_plan")
 
     def production_orders(self) -> DataFrame:
-        return self.clean("production_orders")
+        return self.clean("production_orders").withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
     def stock_snapshots(self) -> DataFrame:
         r = self.raw("stock_snapshots")
@@ -204,7 +204,7 @@ class PlanningSources:
             "ForecastValue",
             F.col("FileYear").cast("int").alias("file_year"),
             F.col("FilePeriod").cast("int").alias("file_period"),
-            "loaded_at",
+            F.col("loaded_at").cast("timestamp").alias("loaded_at"),
         ))
 
     def commercial_plan(self) -> DataFrame:
