@@ -469,3 +469,20 @@ def seasonality_index(actual_pivot: DataFrame, min_months: int = 12) -> DataFram
     )
     out = out.withColumn("index", F.when(F.col("overall") != 0, F.col("avg_units") / F.col("overall")))
     return conform(out, "material_id string, month int, avg_units double, index double")
+
+
+def weekly_order_completions(current_orders: DataFrame) -> DataFrame:
+    """Per week of actual finish (weeks start on Monday): orders completed, delivered and ordered
+    quantity and the delivered share. Orders without a finish or finishing before their start are
+    left out."""
+    finished_before_start = F.coalesce(F.col("act_finish_date") < F.col("bsc_start"), F.lit(False))
+    done = current_orders.filter(F.col("act_finish_date").isNotNull() & ~finished_before_start)
+    out = done.groupBy(F.date_trunc("week", "act_finish_date").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.coalesce("del_quantity", F.lit(0))).alias("delivered"),
+        F.sum("order_quantity").alias("ordered"),
+    )
+    out = out.withColumn(
+        "yield_ratio", F.when(F.col("ordered") != 0, F.col("delivered").cast("double") / F.col("ordered").cast("double"))
+    )
+    return conform(out, "week_start date, orders bigint, delivered decimal(38,3), ordered decimal(38,3), yield_ratio double")

@@ -55,8 +55,13 @@ ORDERS_FORECAST_COLUMNS = (
 
 def orders_forecast(forecast: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Demand forecast per material and fiscal period from the newest release of each week."""
-    weeks = weeks_to_periods(newest_release_weeks(forecast), calendar.week_map())
-    out = weeks.groupBy(*KEYS, "first_day_of_period").agg(F.sum("ForecastValue").alias("forecast"))
+    return orders_forecast_from_weeks(newest_release_weeks(forecast), calendar)
+
+
+def orders_forecast_from_weeks(weeks: DataFrame, calendar: FiscalCalendar) -> DataFrame:
+    """Kept weekly values (material_id, ForecastWeek, ForecastYear, ForecastValue) summed per period."""
+    placed = weeks_to_periods(weeks, calendar.week_map())
+    out = placed.groupBy(*KEYS, "first_day_of_period").agg(F.sum("ForecastValue").alias("forecast"))
     return conform(out, ORDERS_FORECAST_COLUMNS)
 
 

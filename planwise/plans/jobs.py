@@ -556,3 +556,9 @@ def approx_lead_time_percentiles(spark, source_dir) -> DataFrame:
 def approx_release_coverage(spark, source_dir) -> DataFrame:
     """Approximate distinct materials and markets per forecast release."""
     return approx.approx_release_coverage(PlanningSources(spark, source_dir).forecast_releases())
+
+
+def weekly_order_completions(spark, source_dir) -> DataFrame:
+    """Orders completed per week of actual finish, from the current order records."""
+    src = PlanningSources(spark, source_dir)
+    return ana.weekly_order_completions(latest.current_production_orders(src.production_orders()))
