@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from planwise.operators import analytics as ana
 from planwise.operators import approximate as approx
 from planwise.operators import calendar as cal
+from planwise.operators import demand
 from planwise.operators import inventory as inv
 from planwise.operators import latest
 from planwise.operators import materials as mat
@@ -562,3 +563,28 @@ def weekly_order_completions(spark, source_dir) -> DataFrame:
     """Orders completed per week of actual finish, from the current order records."""
     src = PlanningSources(spark, source_dir)
     return ana.weekly_order_completions(latest.current_production_orders(src.production_orders()))
+
+
+# Demand models -------------------------------------------------------------------------------------
+
+
+def statistical_demand_forecast(spark, source_dir, as_of=DEFAULT_AS_OF, horizon: int = demand.HORIZON) -> DataFrame:
+    """Per material: units forecast for the next `horizon` periods from its closed actual history."""
+    src = PlanningSources(spark, source_dir)
+    calendar = cal.FiscalCalendar(src.calendar())
+    cur = calendar.current(as_of)
+    return demand.statistical_demand_forecast(sales.account_pivot(src.commercial_actual(), calendar), calendar, cur, horizon)
+
+
+def demand_pattern_clustering(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per material: demand-shape features (interval, variability, trend, seasonality, expected growth)
+    and the planning-policy group they place it in."""
+    src = PlanningSources(spark, source_dir)
+    calendar = cal.FiscalCalendar(src.calendar())
+    cur = calendar.current(as_of)
+    return demand.demand_patterns(
+        sales.account_pivot(src.commercial_actual(), calendar),
+        sales.orders_forecast(src.forecast_releases(), calendar),
+        calendar,
+        cur,
+    )
