@@ -37,10 +37,11 @@ class PlanningContext:
         source_dir: str,
         as_of: dt.date = DEFAULT_AS_OF,
         first_year: int = FIRST_YEAR,
-        materials: list[str] | None = None,
+        materials: list[str] | DataFrame | None = None,
+        extra_dirs: tuple[str, ...] | list[str] = (),
     ):
         self.spark = spark
-        self.src = PlanningSources(spark, source_dir, materials)
+        self.src = PlanningSources(spark, source_dir, materials, extra_dirs)
         self.as_of = as_of
         self.first_year = first_year
         self.calendar = cal.FiscalCalendar(self.src.calendar())
@@ -588,3 +589,22 @@ def demand_pattern_clustering(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFra
         calendar,
         cur,
     )
+
+
+# Published views -----------------------------------------------------------------------------------
+
+# The views published for one as-of date, each built from a planning context; the material column of
+# each view is `material_id` except where VIEW_MATERIAL_COLUMNS names another.
+PUBLISHED_VIEW_BUILDERS = {
+    "dim_material": lambda c: mat.dim_material(c.src.material_master(), c.produced_materials()),
+    "fact_production": lambda c: c.fact_production(),
+    "fact_sales": lambda c: c.fact_sales(),
+    "orders_forecast": lambda c: sales.orders_forecast(c.src.forecast_releases(), c.calendar),
+    "sales_plan_pivot": lambda c: c.plan_pivot(),
+    "latest_scenario_forecast": lambda c: sales.latest_scenario_forecast(c.src.commercial_forecast(), c.calendar),
+    "final_sales": lambda c: sales.final_sales(sales.orders_forecast(c.src.forecast_releases(), c.calendar), c.plan_pivot()),
+    "production_listing": lambda c: prod.production_listing(c.plan_per_key(), c.calendar),
+    "inventory_projection_v2": lambda c: c.projection_v2(),
+    "inventory_with_obsolescence_netted": lambda c: c.with_obsolescence_netted(),
+}
+VIEW_MATERIAL_COLUMNS = {"dim_material": "material"}

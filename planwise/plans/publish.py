@@ -162,17 +162,15 @@ def validate_planning_sources(spark: SparkSession, source_dir: str, root: str |
 # Publication ---------------------------------------------------------------------------------------
 
 # Views published for one as-of date, each with the job that computes it.
+def _published(build: Callable[[jobs.PlanningContext], DataFrame]) -> Callable[..., DataFrame]:
+    def view(spark: SparkSession, source_dir: str, as_of: dt.date, first_year: int) -> DataFrame:
+        return build(jobs.PlanningContext(spark, source_dir, as_of, first_year))
+
+    return view
+
+
 PUBLISHED_VIEWS: dict[str, Callable[..., DataFrame]] = {
-    "dim_material": jobs.dim_material,
-    "fact_production": jobs.fact_production,
-    "fact_sales": jobs.fact_sales,
-    "orders_forecast": lambda spark, d, as_of, first_year: jobs.orders_forecast(spark, d),
-    "sales_plan_pivot": lambda spark, d, as_of, first_year: jobs.sales_plan_pivot(spark, d),
-    "latest_scenario_forecast": lambda spark, d, as_of, first_year: jobs.latest_scenario_forecast(spark, d),
-    "final_sales": lambda spark, d, as_of, first_year: jobs.final_sales(spark, d),
-    "production_listing": lambda spark, d, as_of, first_year: jobs.production_listing(spark, d),
-    "inventory_projection_v2": jobs.inventory_projection_v2,
-    "inventory_with_obsolescence_netted": jobs.inventory_with_obsolescence_netted,
+    view: _published(build) for view, build in jobs.PUBLISHED_VIEW_BUILDERS.items()
 }
 
 

@@ -99,9 +99,22 @@ def source_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The source exactly as delivered, read with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_raw(spark: SparkSession, source_dir: str, name: str, extra_dirs: tuple[str, ...] = ()) -> DataFrame:
+    """The source exactly as delivered, read with its declared schema.
+
+    With `extra_dirs`, the source's rows in those folders (where it has any) are read with it as one
+    table: later deliveries kept beside the original files.
+    """
+    paths = [source_path(source_dir, name)]
+    paths += [source_path(d, name) for d in extra_dirs if path_exists(spark, source_path(d, name))]
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(*paths)
 
 
 def clean_source(name: str, raw: DataFrame) -> DataFrame:
@@ -117,6 +130,13 @@ def clean_source(name: str, raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def keep_materials(df: DataFrame, materials: DataFrame, column: str = "material_id", keep: bool = True) -> DataFrame:
+    """Rows of `df` whose `column` is (keep) or is not (not keep) among the `material_id`s of
+    `materials`; NULL counts as one more material id. A semi- or anti-join, nothing collected."""
+    ids = materials.select(F.col("material_id").alias("_listed_id"))
+    return df.join(ids, df[column].eqNullSafe(ids["_listed_id"]), "left_semi" if keep else "left_anti")
+
+
 class PlanningSources:
     """Lazily loaded planning sources under one folder, in raw and in cleaned working form.
 
@@ -124,15 +144,22 @@ class PlanningSources:
     ``material_id`` for the material, ``fiscal_year``/``fiscal_period`` for integer fiscal keys.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, materials: list[str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        materials: list[str] | DataFrame | None = None,
+        extra_dirs: tuple[str, ...] | list[str] = (),
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.materials = materials
+        self.extra_dirs = tuple(extra_dirs)
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_raw(self.spark, self.source_dir, name)
+            self._raw[name] = read_raw(self.spark, self.source_dir, name, self.extra_dirs)
         return self._raw[name]
 
     def clean(self, name: str) -> DataFrame:
@@ -142,10 +169,13 @@ class PlanningSources:
         """Rows of the chosen materials only, when the sources are narrowed to a material list.
 
         Only for sources whose every use is per material; catalog-wide selections (latest plan and
-        order files) narrow their result instead.
+        order files) narrow their result instead. A short list is an IN filter; a DataFrame of
+        material ids (any size) is a semi-join, NULL matching NULL.
         """
         if self.materials is None:
             return df
+        if isinstance(self.materials, DataFrame):
+            return keep_materials(df, self.materials)
         return df.filter(F.col("material_id").isin(self.materials))
 
     # Working forms -------------------------------------------------------------------------
