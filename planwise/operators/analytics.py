@@ -131,7 +131,7 @@ def production_plan_adherence(
     )
     per_file = plan.groupBy("site", "doc_date", *KEYS).agg(F.sum("units_plan").alias("planned"))
     planned = (
-        per_file.join(F.broadcast(latest_file), ["site", "fiscal_year", "fiscal_period", "doc_date"])
+        per_file.join(latest_file, ["site", "fiscal_year", "fiscal_period", "doc_date"])
         .groupBy(*KEYS)
         .agg(F.sum("planned").alias("planned"))
     )

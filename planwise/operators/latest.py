@@ -61,10 +61,12 @@ def latest_plan_snapshot_pmn_date(plan: DataFrame, site: str = "PMN") -> DataFra
 def latest_plan_snapshot_per_site(plan: DataFrame) -> DataFrame:
     """Plan rows from each site's latest doc_date; all revisions sharing that date are kept.
 
-    The per-site maxima are one row per site (a handful), so they are broadcast.
+    The per-site maxima are one row per site. They carry no broadcast hint: adaptive execution
+    measures the materialized maxima and broadcasts them only when they are under the broadcast
+    threshold, keeping a sort-merge semi join otherwise.
     """
     latest = plan.groupBy("site").agg(F.max("doc_date").alias("doc_date"))
-    return plan.join(F.broadcast(latest), ["site", "doc_date"], "left_semi")
+    return plan.join(latest, ["site", "doc_date"], "left_semi")
 
 
 def plan_key(plan: DataFrame) -> DataFrame:

@@ -143,11 +143,12 @@ def latest_scenario_forecast(commercial_forecast: DataFrame, calendar: FiscalCal
     """Commercial forecast of the latest cycle per target month (across years, scenarios and materials),
     net sales and units side by side.
 
-    The per-month maxima are at most one row per month value and are broadcast back.
+    The per-month maxima (one row per month value) are joined back without a hint; adaptive
+    execution broadcasts them once their measured size is under the broadcast threshold.
     """
     rows = _match_fiscal_date(commercial_forecast, calendar)
     latest = rows.groupBy("month").agg(F.max("scenario_period").alias("scenario_period"))
-    kept = rows.join(F.broadcast(latest), ["month", "scenario_period"], "left_semi")
+    kept = rows.join(latest, ["month", "scenario_period"], "left_semi")
     pivoted = (
         kept.groupBy(
             F.col("matched_date").alias("Date"),
