@@ -7,6 +7,7 @@ The as-of date stands for "today" and is always a parameter; the wall clock is n
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,14 @@ class PlanningContext:
         self.first_year = first_year
         self.calendar = cal.FiscalCalendar(self.src.calendar())
         self.cur = self.calendar.current(as_of)
+        # Views already written as tables in the current publication run, by view name. Later views
+        # read them instead of recomputing their plans, which also ends their lineage at a table.
+        self.published: dict[str, DataFrame] = {}
+
+    def _reused(self, view: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if view in self.published:
+            return self.published[view]
+        return build()
 
     # Shared building blocks --------------------------------------------------------------------
     def lead_time(self) -> DataFrame:
@@ -64,15 +73,21 @@ class PlanningContext:
         return self.src.narrowed(latest.latest_order_snapshot(self.src.production_orders()))
 
     def fact_production(self) -> DataFrame:
-        return prod.fact_production(
-            self.plan_pmn_date(), self.orders_latest(), self.src.unit_prices(), self.calendar, self.cur, self.first_year
+        return self._reused(
+            "fact_production",
+            lambda: prod.fact_production(
+                self.plan_pmn_date(), self.orders_latest(), self.src.unit_prices(), self.calendar, self.cur, self.first_year
+            ),
         )
 
     def produced_materials(self) -> DataFrame:
         return prod.produced_materials(self.fact_production())
 
     def plan_pivot(self) -> DataFrame:
-        return sales.account_pivot(self.src.commercial_plan(), self.calendar)
+        return self._reused("sales_plan_pivot", lambda: sales.account_pivot(self.src.commercial_plan(), self.calendar))
+
+    def orders_forecast(self) -> DataFrame:
+        return self._reused("orders_forecast", lambda: sales.orders_forecast(self.src.forecast_releases(), self.calendar))
 
     def actual_pivot(self) -> DataFrame:
         return sales.account_pivot(self.src.commercial_actual(), self.calendar)
@@ -83,13 +98,16 @@ class PlanningContext:
         )
 
     def fact_sales(self) -> DataFrame:
-        return sales.fact_sales(
-            self.forecast_amount(),
-            self.plan_pivot(),
-            self.actual_pivot(),
-            self.produced_materials(),
-            self.cur,
-            self.first_year,
+        return self._reused(
+            "fact_sales",
+            lambda: sales.fact_sales(
+                self.forecast_amount(),
+                self.plan_pivot(),
+                self.actual_pivot(),
+                self.produced_materials(),
+                self.cur,
+                self.first_year,
+            ),
         )
 
     def fact_sales_archive(self) -> DataFrame:
@@ -132,7 +150,7 @@ class PlanningContext:
         )
 
     def projection_v2(self) -> DataFrame:
-        return inv.inventory_projection_v2(self.combine(), self.cur)
+        return self._reused("inventory_projection_v2", lambda: inv.inventory_projection_v2(self.combine(), self.cur))
 
     def projection_v1(self) -> DataFrame:
         return inv.inventory_projection_v1(self.combine_v1(), self.src.unit_prices(), self.cur)
@@ -594,15 +612,16 @@ def demand_pattern_clustering(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFra
 # Published views -----------------------------------------------------------------------------------
 
 # The views published for one as-of date, each built from a planning context; the material column of
-# each view is `material_id` except where VIEW_MATERIAL_COLUMNS names another.
+# each view is `material_id` except where VIEW_MATERIAL_COLUMNS names another. A view comes after the
+# views it reads (fact tables, pivots, projection), so a publication run can hand them over as tables.
 PUBLISHED_VIEW_BUILDERS = {
-    "dim_material": lambda c: mat.dim_material(c.src.material_master(), c.produced_materials()),
     "fact_production": lambda c: c.fact_production(),
-    "fact_sales": lambda c: c.fact_sales(),
-    "orders_forecast": lambda c: sales.orders_forecast(c.src.forecast_releases(), c.calendar),
+    "dim_material": lambda c: mat.dim_material(c.src.material_master(), c.produced_materials()),
     "sales_plan_pivot": lambda c: c.plan_pivot(),
+    "fact_sales": lambda c: c.fact_sales(),
+    "orders_forecast": lambda c: c.orders_forecast(),
     "latest_scenario_forecast": lambda c: sales.latest_scenario_forecast(c.src.commercial_forecast(), c.calendar),
-    "final_sales": lambda c: sales.final_sales(sales.orders_forecast(c.src.forecast_releases(), c.calendar), c.plan_pivot()),
+    "final_sales": lambda c: sales.final_sales(c.orders_forecast(), c.plan_pivot()),
     "production_listing": lambda c: prod.production_listing(c.plan_per_key(), c.calendar),
     "inventory_projection_v2": lambda c: c.projection_v2(),
     "inventory_with_obsolescence_netted": lambda c: c.with_obsolescence_netted(),

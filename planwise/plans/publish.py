@@ -163,8 +163,14 @@ def validate_planning_sources(spark: SparkSession, source_dir: str, root: str |
 
 # Views published for one as-of date, each with the job that computes it.
 def _published(build: Callable[[jobs.PlanningContext], DataFrame]) -> Callable[..., DataFrame]:
-    def view(spark: SparkSession, source_dir: str, as_of: dt.date, first_year: int) -> DataFrame:
-        return build(jobs.PlanningContext(spark, source_dir, as_of, first_year))
+    def view(
+        spark: SparkSession,
+        source_dir: str,
+        as_of: dt.date,
+        first_year: int,
+        context: jobs.PlanningContext | None = None,
+    ) -> DataFrame:
+        return build(context or jobs.PlanningContext(spark, source_dir, as_of, first_year))
 
     return view
 
@@ -186,18 +192,23 @@ def publish_planning_views(
     fiscal_year where it has one, as_of recorded on every row).
 
     Pass the `run_id` of a stopped run to resume it: views that run already published are skipped.
+    Each view written is handed to the views after it as its table, so the projection and the fact
+    tables are computed once per run and later views start from files, not from their whole lineage.
     """
     root = root or default_root(spark, "views")
     run_id = run_id or new_run_id()
     store = TableStore(spark, root)
+    context = jobs.PlanningContext(spark, source_dir, as_of, first_year)
     counts = []
     for view, fn in PUBLISHED_VIEWS.items():
-        if store.finished(view, run_id):
-            rows = store.read(view).count()
-        else:
-            df = fn(spark, source_dir, as_of, first_year).withColumn("as_of", F.lit(as_of))
+        df = fn(spark, source_dir, as_of, first_year, context=context).withColumn("as_of", F.lit(as_of))
+        if not store.finished(view, run_id):
             parts = ["fiscal_year"] if "fiscal_year" in df.columns else None
-            rows = store.write(view, df, run_id, partition_by=parts)
+            store.write(view, df, run_id, partition_by=parts)
+        table = store.read_run(view, run_id)
+        rows = table.count()
+        # Same columns, order and types as the computed view (partition columns come back last).
+        context.published[view] = table.select(*[F.col(n).cast(t).alias(n) for n, t in df.dtypes if n != "as_of"])
         counts.append((view, rows))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 

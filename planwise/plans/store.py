@@ -93,6 +93,16 @@ class TableStore:
             latest.setdefault(e.part_key, e.path)
         return latest
 
+    def read_run(self, table: str, run_id: str) -> DataFrame:
+        """The version of a table (all its keys) written by one run."""
+        paths: dict[str, str] = {}
+        for e in self.entries(table):
+            if e.run_id == run_id:
+                paths.setdefault(e.part_key, e.path)
+        if not paths:
+            raise FileNotFoundError(f"table {table} has no version of run {run_id} under {self.root}")
+        return self.spark.read.option("mergeSchema", "false").parquet(*paths.values())
+
     def read(self, table: str) -> DataFrame:
         """The current version of a table (all its keys)."""
         paths = list(self.current_paths(table).values())

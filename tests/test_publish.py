@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from planwise.plans import publish
+from planwise.plans import jobs, publish
 from planwise.plans.store import TableStore
 
 
@@ -105,6 +105,18 @@ def test_publication_stopped_midway_resumes_to_the_same_tables(spark, sf0001, mo
     assert "as_of" in fact.columns and fact.select("as_of").distinct().count() == 1
 
 
+def test_published_views_equal_the_jobs_computed_from_sources(spark, sf0001):
+    # Later views are built from the tables of earlier ones; each must still equal its own job.
+    root = tempfile.mkdtemp(prefix="run-")
+    publish.publish_planning_views(spark, sf0001, root=root)
+    context = jobs.PlanningContext(spark, sf0001)
+    for view, build in jobs.PUBLISHED_VIEW_BUILDERS.items():
+        direct = build(context)
+        table = TableStore(spark, root).read(view)
+        assert table.count() == direct.count(), view
+        assert _rows(table.select(*direct.columns)) == _rows(direct), view
+
+
 def test_history_rerun_of_one_month_replaces_only_that_month(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-")
     months = [dt.date(2025, 5, 15), dt.date(2025, 6, 15)]
