@@ -1,10 +1,11 @@
 """Global ranking with running totals, without sorting all rows in one task.
 
-A rank over all rows needs one total order. Instead of sorting every row in one task, rows are
-placed in buckets of their value on a log scale (a bucket is a contiguous range of the order); ranks
-and running sums are computed inside each bucket in parallel, and each bucket's offset (rows and
-value in all buckets before it) comes from a per-bucket aggregate with one row per bucket. Only that
-small aggregate (at most a few thousand rows) is ordered as a whole.
+A rank over all rows needs one total order. Rows are range-partitioned by the full sort key (value,
+then tie): Spark samples the key to choose split points, so each task holds one contiguous slice of
+the order of similar size, even when a large share of rows carries the same value. Ranks and running
+sums are computed inside each slice in parallel, and each slice's offset (rows and value in all slices
+before it) comes from a per-slice aggregate with one row per slice. Only that aggregate, whose size is
+the number of shuffle partitions, is ordered as a whole.
 """
 
 from __future__ import annotations
@@ -12,21 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per factor of ten in value; a bucket spans values within about 2.3% of each other.
-BUCKETS_PER_DECADE = 100
-
 
 def ranked_running_total(df: DataFrame, value: str, tie: str) -> DataFrame:
     """Adds rank (1 = greatest value, ties by `tie` ascending), running_value (sum of values up to and
-    including this row in rank order) and total_value. Values must be positive."""
-    bucketed = df.withColumn("_b", F.floor(F.log10(F.col(value).cast("double")) * BUCKETS_PER_DECADE))
+    including this row in rank order) and total_value."""
     order = [F.col(value).desc(), F.col(tie).asc()]
+    # Slices are numbered in order; coalescing adjacent slices keeps them contiguous. The ranks and the
+    # offsets below read the same range shuffle (Spark reuses the exchange), so slice numbers agree.
+    sliced = df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id())
     inner = Window.partitionBy("_b").orderBy(*order)
-    within = bucketed.withColumn("_rn", F.row_number().over(inner)).withColumn(
+    within = sliced.withColumn("_rn", F.row_number().over(inner)).withColumn(
         "_run", F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    stats = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    before = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    stats = sliced.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = Window.orderBy(F.col("_b")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
     offsets = stats.select(
         "_b",
