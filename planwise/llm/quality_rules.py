@@ -212,3 +212,16 @@ def judge(measured: DataFrame, rules: list[Rule]) -> DataFrame:
         .withColumn("rule", rule_expression(rules, features(s)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
     )
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all columns, that the fixed limits and the learned rules keep.
+
+    The rules are learned from those documents that `labels` covers. Null texts count as empty and go.
+    """
+    known = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    rules = fit_rules(with_statistics(known, carry=["doc_id"]), labels)
+    name = "_statistics"
+    measured = with_statistics(docs, name=name)
+    s = F.col(name)
+    return measured.where(~base_failure(s) & (rule_expression(rules, features(s)) == 0)).drop(name)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from planwise.llm import (
     byte_pairs,
+    contamination,
     language_model,
+    near_duplicates,
     page_language,
     quality_network,
     quality_rules,
+    repeated_lines,
     secret_scan,
     sharding,
 )
@@ -53,6 +56,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that another document keeps, and how many lines went."""
+    return repeated_lines.without_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard by its id alone, and where it goes when one more shard is added."""
     return sharding.assign_shards(_table(spark, folder, "documents"), "doc_id", "text", [1.0] * SHARDS).select(
@@ -68,6 +76,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of exact and near duplicates, named by its smallest doc_id."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, and which one."""
+    return contamination.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of the ids and of the text they decode to."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
