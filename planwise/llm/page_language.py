@@ -51,7 +51,7 @@ def trigram_profiles(docs: DataFrame, text: str, lang: str) -> tuple[list[str],
                     total[name] = total.get(name, 0) + n
         for name, n in total.items():
             slots = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(slots)), pa.array(slots), pa.array(n[slots])], names=["lang", "slot", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(slots), pa.string()), pa.array(slots), pa.array(n[slots])], names=["lang", "slot", "n"])
 
     rows = (
         docs.where(F.col(lang).isNotNull())
