@@ -18,9 +18,9 @@ def ranked_running_total(df: DataFrame, value: str, tie: str) -> DataFrame:
     """Adds rank (1 = greatest value, ties by `tie` ascending), running_value (sum of values up to and
     including this row in rank order) and total_value."""
     order = [F.col(value).desc(), F.col(tie).asc()]
-    # Slices are numbered in order; coalescing adjacent slices keeps them contiguous. The ranks and the
-    # offsets below read the same range shuffle (Spark reuses the exchange), so slice numbers agree.
-    sliced = df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id())
+    # Slices are numbered in order; coalescing adjacent slices keeps them contiguous. They are written
+    # once with their numbers, so the ranks and the offsets below can't see different slices.
+    sliced = df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id()).checkpoint()
     inner = Window.partitionBy("_b").orderBy(*order)
     within = sliced.withColumn("_rn", F.row_number().over(inner)).withColumn(
         "_run", F.sum(value).over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -14,17 +14,20 @@ only the calendar's period list is broadcast.
 Forecast model, per material:
 
 * ``intermittent`` (average demand interval ADI >= 1.32 periods): a flat Croston-style rate, the
-  mean of the last twelve periods (zeros included) times the bias correction 0.95;
-* ``level`` (fewer than six periods of history): the mean of the history, flat;
-* ``trend`` / ``seasonal_trend``: a damped linear trend (damping 0.9) fitted by least squares on the
-  last 24 deseasonalised periods, times the seasonal index of the target period's position in the
-  year when the history covers at least two full years (``seasonal_trend``); never below zero. The
-  indices come from a ratio-to-moving-average decomposition, so a trend does not leak into them.
+  weighted mean of all periods (zeros included) times the bias correction 0.95;
+* ``trend`` / ``seasonal_trend``: a damped linear trend (damping 0.9) fitted by weighted least squares
+  on all deseasonalised periods, times the seasonal index of the target period's position in the year;
+  never below zero. The indices come from a ratio-to-moving-average decomposition, so a trend does not
+  leak into them; ``trend`` is a history too short to hold any such ratio.
+
+All closed history counts. A period's weight halves with every twelve periods of age, and slope and
+indices lean towards no trend and no season the more, the fewer observations they rest on; no length of
+history switches the model.
 
 Demand classes follow Syntetos and Boylan: ADI below 1.32 and squared coefficient of variation of
 the non-zero demand sizes (CV2) below 0.49 is smooth, ADI low / CV2 high erratic, ADI high / CV2 low
 intermittent, both high lumpy. Seasonality and trend labels come from the same fit; a material is
-only called seasonal when it has demand in most periods (ADI below the cut-off) and two years of history.
+only called seasonal when it has demand in most periods (ADI below the cut-off).
 """
 
 from __future__ import annotations
@@ -41,11 +44,9 @@ CV2_CUTOFF = 0.49
 # Croston bias correction (1 - alpha/2 with smoothing alpha = 0.1) and trend damping per period.
 SBA_FACTOR = 0.95
 DAMPING = 0.9
-# History needed for a trend (periods), for seasonal indices (periods), and fit window (periods).
-MIN_TREND_PERIODS = 6
-MIN_SEASONAL_PERIODS = 24
-FIT_WINDOW = 24
-RECENT_WINDOW = 12
+# Weight of a period relative to the one after it; observations of "no season" that each index holds.
+DECAY = 0.5 ** (1 / 12)
+SEASON_PRIOR = 0.1
 HALF_YEAR = 6
 HORIZON = 18
 # Label thresholds: relative trend per period and seasonal amplitude (std of the indices).
@@ -108,7 +109,8 @@ def _with_seasonal_index(history: DataFrame) -> DataFrame:
 
     Classical ratio-to-moving-average decomposition: each period's units over the centred 2x12 moving
     average around it (periods with a full window only), averaged per position in the year and
-    scaled so the positions average 1. The index is 1 where the history is shorter than two years.
+    scaled so the positions average 1. Each index is averaged with `SEASON_PRIOR` observations of 1, so it
+    is 1 without any ratio.
     All steps are windows over one material's periods.
     """
     per_material = Window.partitionBy("material_id")
@@ -128,10 +130,13 @@ def _with_seasonal_index(history: DataFrame) -> DataFrame:
     scale = F.sum(F.col("_raw") * F.col("_weight")).over(per_material) / F.sum(
         F.when(F.col("_raw").isNotNull(), F.col("_weight"))
     ).over(per_material)
-    index = F.coalesce(F.col("_raw") / scale, F.lit(1.0))
-    return rows.withColumn(
-        "season_index", F.when((F.col("n") >= MIN_SEASONAL_PERIODS) & (scale > 0), index).otherwise(F.lit(1.0))
-    ).drop("_ratio", "_raw", "_weight")
+    seen = F.count("_ratio").over(per_position)
+    index = (seen * F.coalesce(F.col("_raw") / scale, F.lit(1.0)) + SEASON_PRIOR) / (seen + SEASON_PRIOR)
+    return (
+        rows.withColumn("season_index", F.when(scale > 0, index).otherwise(F.lit(1.0)))
+        .withColumn("ratios", F.count("_ratio").over(per_material))
+        .drop("_ratio", "_raw", "_weight")
+    )
 
 
 def seasonal_indices(indexed: DataFrame) -> DataFrame:
@@ -142,13 +147,13 @@ def seasonal_indices(indexed: DataFrame) -> DataFrame:
 def demand_fit(indexed: DataFrame) -> DataFrame:
     """One row per material: the statistics both models use.
 
-    n, end_t, mean, demand_periods (non-zero), size_mean / size_sd (non-zero sizes), recent_mean (last
-    twelve periods), slope / intercept (least squares on the last 24 deseasonalised periods) and the
-    seasonal amplitude (standard deviation of the twelve position indices).
+    n, end_t, mean, demand_periods (non-zero), size_mean / size_sd (non-zero sizes), ratios (seasonal
+    observations), recent_mean (weighted), slope per period and level_end (weighted least squares on all
+    deseasonalised periods, read at the last one) and the seasonal amplitude (standard deviation of the
+    twelve position indices).
     """
-    rows = indexed
-    in_fit = F.col("t") > F.col("end_t") - FIT_WINDOW
-    recent = F.col("t") > F.col("end_t") - RECENT_WINDOW
+    age = (F.col("end_t") - F.col("t")).cast("double")
+    rows = indexed.withColumn("_w", F.pow(F.lit(DECAY), age)).withColumn("_x", -age)
     deseasonalised = F.when(F.col("season_index") > 0, F.col("units") / F.col("season_index")).otherwise(F.col("units"))
     demand = F.col("units") > 0
     fit = rows.groupBy("material_id").agg(
@@ -158,10 +163,18 @@ def demand_fit(indexed: DataFrame) -> DataFrame:
         F.sum(demand.cast("int")).alias("demand_periods"),
         F.avg(F.when(demand, F.col("units"))).alias("size_mean"),
         F.stddev_pop(F.when(demand, F.col("units"))).alias("size_sd"),
-        F.avg(F.when(recent, F.col("units"))).alias("recent_mean"),
-        F.regr_slope(F.when(in_fit, deseasonalised), F.when(in_fit, F.col("t").cast("double"))).alias("slope"),
-        F.regr_intercept(F.when(in_fit, deseasonalised), F.when(in_fit, F.col("t").cast("double"))).alias("intercept"),
+        F.first("ratios").alias("ratios"),
+        (F.sum(F.col("_w") * F.col("units")) / F.sum("_w")).alias("recent_mean"),
+        F.sum("_w").alias("_sw"),
+        F.sum(F.col("_w") * F.col("_x")).alias("_sx"),
+        F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("_sxx"),
+        F.sum(F.col("_w") * deseasonalised).alias("_sy"),
+        F.sum(F.col("_w") * F.col("_x") * deseasonalised).alias("_sxy"),
     )
+    spread = F.col("_sw") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    full_slope = F.when(F.col("n") > 1, (F.col("_sw") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / spread).otherwise(F.lit(0.0))
+    fit = fit.withColumn("slope", full_slope * (F.col("n") - 1) / (F.col("n") + 1))
+    fit = fit.withColumn("level_end", (F.col("_sy") - F.col("slope") * F.col("_sx")) / F.col("_sw")).drop("_sw", "_sx", "_sxx", "_sy", "_sxy")
     amplitude = seasonal_indices(rows).groupBy("material_id").agg(F.stddev_pop("season_index").alias("seasonal_amplitude"))
     return fit.join(amplitude, "material_id", "left")
 
@@ -173,8 +186,7 @@ def _adi() -> Column:
 def _model() -> Column:
     return (
         F.when(_adi() >= ADI_CUTOFF, F.lit("intermittent"))
-        .when(F.col("n") < MIN_TREND_PERIODS, F.lit("level"))
-        .when(F.col("n") >= MIN_SEASONAL_PERIODS, F.lit("seasonal_trend"))
+        .when(F.col("ratios") > 0, F.lit("seasonal_trend"))
         .otherwise(F.lit("trend"))
     )
 
@@ -194,12 +206,10 @@ def statistical_demand_forecast(
     ahead = ahead.join(indices, ["material_id", "fiscal_period"], "left")
     h = F.col("horizon").cast("double")
     damped_steps = F.lit(DAMPING) * (F.lit(1.0) - F.pow(F.lit(DAMPING), h)) / F.lit(1.0 - DAMPING)
-    level_end = F.col("intercept") + F.col("slope") * F.col("end_t")
-    trend_path = F.coalesce(level_end + F.col("slope") * damped_steps, F.col("mean"))
-    seasonal = F.when(F.col("model") == "seasonal_trend", F.coalesce("season_index", F.lit(1.0))).otherwise(F.lit(1.0))
+    trend_path = F.col("level_end") + F.col("slope") * damped_steps
+    seasonal = F.coalesce("season_index", F.lit(1.0))
     value = (
         F.when(F.col("model") == "intermittent", F.lit(SBA_FACTOR) * F.col("recent_mean"))
-        .when(F.col("model") == "level", F.col("mean"))
         .otherwise(trend_path * seasonal)
     )
     out = ahead.withColumn("forecast_units", F.greatest(value, F.lit(0.0))).withColumn("history_periods", F.col("n"))
@@ -238,14 +248,11 @@ def demand_patterns(
         .otherwise(F.lit("lumpy"))
     )
     seasonality = F.when(
-        (F.col("n") >= MIN_SEASONAL_PERIODS)
-        & (F.col("adi") < ADI_CUTOFF)
-        & (F.col("seasonal_amplitude") >= SEASONAL_LABEL_CUTOFF),
+        (F.col("adi") < ADI_CUTOFF) & (F.col("seasonal_amplitude") >= SEASONAL_LABEL_CUTOFF),
         F.lit("seasonal"),
     ).otherwise(F.lit("non_seasonal"))
     trend = (
-        F.when(F.col("n") < MIN_TREND_PERIODS, F.lit("short_history"))
-        .when(F.col("trend_per_period") >= TREND_LABEL_CUTOFF, F.lit("growing"))
+        F.when(F.col("trend_per_period") >= TREND_LABEL_CUTOFF, F.lit("growing"))
         .when(F.col("trend_per_period") <= -TREND_LABEL_CUTOFF, F.lit("declining"))
         .otherwise(F.lit("flat"))
     )

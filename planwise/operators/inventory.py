@@ -37,7 +37,7 @@ def opening_stock(stock: DataFrame, calendar: FiscalCalendar, first_year: int =
     )
     return conform(
         out,
-        "material_id string, date date, fiscal_year int, fiscal_period int, starting_inventory decimal(38,4)",
+        "material_id string, date date, fiscal_year int, fiscal_period int, starting_inventory decimal(18,3)",
     )
 
 

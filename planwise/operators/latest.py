@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planwise.functions.columns import conform
+
 PLAN_COLUMNS = (
     "material_id string, pil_material_id string, fiscal_year int, fiscal_period int, "
     "units_plan decimal(18,2), doc_date date, doc_name string, site string"
@@ -66,7 +68,7 @@ def latest_plan_snapshot_per_site(plan: DataFrame) -> DataFrame:
     threshold, keeping a sort-merge semi join otherwise.
     """
     latest = plan.groupBy("site").agg(F.max("doc_date").alias("doc_date"))
-    return plan.join(latest, ["site", "doc_date"], "left_semi")
+    return conform(plan.join(latest, ["site", "doc_date"], "left_semi"), PLAN_COLUMNS)
 
 
 def plan_key(plan: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def latest_plan_snapshot_per_key(plan: DataFrame) -> DataFrame:
     keyed = plan_key(plan)
     keys = ["plan_key", "fiscal_year", "fiscal_period"]
     latest = keyed.groupBy(*keys).agg(F.max("doc_date").alias("doc_date"))
-    return keyed.join(latest, keys + ["doc_date"], "left_semi").drop("plan_key")
+    return conform(keyed.join(latest, keys + ["doc_date"], "left_semi"), PLAN_COLUMNS)
 
 
 def latest_order_snapshot(orders: DataFrame) -> DataFrame:

@@ -154,6 +154,22 @@ FACT_PRODUCTION_COLUMNS = (
 )
 
 
+def order_groups(orders_latest: DataFrame, calendar: FiscalCalendar, cur: CurrentPeriod, first_year: int) -> DataFrame:
+    """Yield-adjusted order forecast and actual output per material, order file and start period."""
+    orders = _start_period(orders_latest.filter(not_excluded("material_id")), calendar).filter(
+        F.col("fiscal_year") >= first_year
+    )
+    return orders.groupBy("material_id", "file_name", "fiscal_year", "fiscal_period").agg(
+        F.sum(F.col("order_quantity") * F.lit(YIELD_FACTOR)).alias("units_forecast"),
+        F.sum(_actual_output(cur)).alias("units_actual"),
+    )
+
+
+def last_order_file(groups: DataFrame) -> DataFrame:
+    """One row with the greatest order file name of some order groups."""
+    return groups.agg(F.max("file_name"))
+
+
 def fact_production(
     plan_pmn_date: DataFrame,
     orders_latest: DataFrame,
@@ -169,16 +185,10 @@ def fact_production(
     plan = plan_pmn_date.filter(not_excluded("material_id") & (F.col("fiscal_year") >= first_year)).select(
         "material_id", "fiscal_year", "fiscal_period", "units_plan"
     )
-    orders = _start_period(orders_latest.filter(not_excluded("material_id")), calendar).filter(
-        F.col("fiscal_year") >= first_year
-    )
-    order_groups = orders.groupBy("material_id", "file_name", "fiscal_year", "fiscal_period").agg(
-        F.sum(F.col("order_quantity") * F.lit(YIELD_FACTOR)).alias("units_forecast"),
-        F.sum(_actual_output(cur)).alias("units_actual"),
-    )
-    last_file = order_groups.agg(F.max("file_name")).scalar()
+    grouped_orders = order_groups(orders_latest, calendar, cur, first_year)
+    last_file = last_order_file(grouped_orders).scalar()
     keys = ["material_id", "fiscal_year", "fiscal_period"]
-    joined = plan.join(order_groups, keys, "full")
+    joined = plan.join(grouped_orders, keys, "full")
     periods = calendar.periods().select("fiscal_year", "fiscal_period", "first_day_of_period")
     dated = joined.join(F.broadcast(periods), ["fiscal_year", "fiscal_period"])
     price = prices.select(

@@ -32,7 +32,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwise.operators import latest
+from planwise.operators import latest, production
 from planwise.operators import sales
 from planwise.operators.calendar import FiscalCalendar
 from planwise.plans import jobs
@@ -121,6 +121,7 @@ def refresh_published_views(
         store.write("_refresh_materials", changed_materials(spark, source_dir, changes_dir, applied), run_id)
     listed = None if whole else spark.read.parquet(_newest_path(store, "_refresh_materials", run_id))
     ctx = jobs.PlanningContext(spark, source_dir, as_of, first_year, materials=listed, extra_dirs=applied + (changes_dir,))
+    newest_file = None if whole else F.lit(_newest_order_file(spark, source_dir, as_of, first_year, applied + (changes_dir,)))
     for view, build in jobs.PUBLISHED_VIEW_BUILDERS.items():
         if store.finished(f"_refresh_summary/{view}", run_id):
             continue
@@ -133,6 +134,9 @@ def refresh_published_views(
             before = keep_materials(published, listed, column)
             after = keep_materials(fresh, listed, column)
             kept = keep_materials(published, listed, column, keep=False)
+        if kept is not None and "last_coid_file" in published.columns:
+            # names the newest order file of the whole catalog, so it changes on every row
+            after, kept = (rows.withColumn("last_coid_file", newest_file) for rows in (after, kept))
         merged = after if kept is None else kept.unionByName(after)
         parts = ["fiscal_year"] if "fiscal_year" in published.columns else None
         rows = store.write(view, merged, run_id, partition_by=parts)
@@ -151,6 +155,12 @@ def refresh_published_views(
     )
 
 
+def _newest_order_file(spark: SparkSession, source_dir: str, as_of: dt.date, first_year: int, extra_dirs: tuple[str, ...]) -> str | None:
+    """The greatest order file name in the production fact over the whole catalog."""
+    whole = jobs.PlanningContext(spark, source_dir, as_of, first_year, extra_dirs=extra_dirs)
+    return production.last_order_file(production.order_groups(whole.orders_latest(), whole.calendar, whole.cur, first_year)).first()[0]
+
+
 def _newest_path(store: TableStore, table: str, run_id: str) -> str:
     """The folder this run wrote for a table (the newest of the run when it wrote it more than once)."""
     for entry in store.entries(table):

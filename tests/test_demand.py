@@ -68,7 +68,10 @@ def test_forecast_follows_a_known_seasonal_trend(spark, calendar):
     assert set(f.model) == {"trend"} and all(abs(v - 50) < 1e-6 for v in f.forecast_units)
     sp = out[out.material_id == "SPARSE"]
     assert set(sp.model) == {"intermittent"}
-    assert all(abs(v - 0.95 * 10) < 1e-6 for v in sp.forecast_units)
+    # Demand of 40 in every fourth of 29 periods; the newest period weighs most.
+    weights = [demand.DECAY ** (28 - i) for i in range(29)]
+    rate = sum(40 * w for i, w in enumerate(weights) if i % 4 == 0) / sum(weights)
+    assert all(abs(v - 0.95 * rate) < 1e-6 for v in sp.forecast_units)
 
 
 def test_held_out_error_beats_a_flat_mean_on_a_seasonal_series(spark, calendar):
@@ -91,6 +94,16 @@ def test_held_out_error_beats_a_flat_mean_on_a_seasonal_series(spark, calendar):
     assert model_error < 0.08 and model_error < naive_error / 2
 
 
+def test_short_history_beats_its_flat_mean(spark, calendar):
+    # Made-up growing series of eight periods; the next four are held out.
+    points = [(y, p, 100 + 6 * i) for i, (y, p) in enumerate(_months((2024, 5), 12))]
+    fc = demand.statistical_demand_forecast(_pivot(spark, calendar, {"NEW": points}), calendar, calendar.current(dt.date(2025, 1, 15)), horizon=4).toPandas()
+    truth = {(y, p): u for y, p, u in points}
+    actual = [truth[(y, p)] for y, p in zip(fc.fiscal_year, fc.fiscal_period)]
+    flat = sum(u for _, _, u in points[:8]) / 8
+    assert sum(abs(a - b) for a, b in zip(fc.forecast_units, actual)) < sum(abs(flat - b) for b in actual) / 2
+
+
 def test_real_forecast_covers_every_material_with_closed_history(spark, sf001):
     out = jobs.statistical_demand_forecast(spark, sf001).toPandas()
     con = duckdb.connect()

@@ -90,6 +90,20 @@ def test_refresh_with_new_plan_file_and_order_extract_equals_full_recomputation(
     _assert_equal_to_full(spark, sf0001, changes, root)
 
 
+def test_new_order_extract_alone_renames_the_newest_file_everywhere(spark, sf0001):
+    changes = tempfile.mkdtemp(prefix="changes-")
+    orders = spark.read.parquet(f"{sf0001}/production_orders.parquet")
+    last = orders.agg(F.max("doc_date")).collect()[0][0]
+    # Made-up next weekly extract: the last one again, a week later; materials with a plan only have no row in it.
+    orders.filter(F.col("doc_date") == F.lit(last)).withColumn("doc_date", F.date_add("doc_date", 7)).withColumn(
+        "file_name", F.lit("ZZZ_next.csv")
+    ).write.parquet(f"{changes}/production_orders.parquet")
+    root = tempfile.mkdtemp(prefix="run-")
+    publish.publish_planning_views(spark, sf0001, root=root)
+    refresh.refresh_published_views(spark, sf0001, changes, root).collect()
+    _assert_equal_to_full(spark, sf0001, changes, root)
+
+
 def test_stopped_refresh_resumes_to_the_same_tables(spark, sf0001, monkeypatch):
     changes, _ = _few_material_changes(spark, sf0001)
     whole = tempfile.mkdtemp(prefix="run-")
