@@ -54,7 +54,7 @@ def test_secret_patterns_are_those_of_plain_expressions(spark, corpus):
     assert {r["n_assign"] for r in found if r["doc_id"] == 14} == {1}
 
 
-def test_tokens_are_those_of_the_reference_library(spark, corpus):
+def test_tokens_are_those_of_tiktoken(spark, corpus):
     folder, rows = corpus
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
