@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
@@ -169,6 +169,23 @@ class FiscalCalendar:
             return self._weeks
         return weeks_of_days(self._days, F.lit(from_date))
 
+    def periods_ahead(self, cur: CurrentPeriod) -> DataFrame:
+        """The periods from the current one on, numbered from 1 (`ahead`), with their first day."""
+        return self._periods.filter(F.col("first_day_of_period") >= cur.first_day).select(
+            F.row_number().over(Window.orderBy("first_day_of_period")).alias("ahead"),
+            "fiscal_year",
+            "fiscal_period",
+            "first_day_of_period",
+        )
+
+    def periods_back(self, cur: CurrentPeriod) -> DataFrame:
+        """The periods before the current one, numbered backwards from 1 (`back`)."""
+        return self._periods.filter(F.col("first_day_of_period") < cur.first_day).select(
+            F.row_number().over(Window.orderBy(F.col("first_day_of_period").desc())).alias("back"),
+            "fiscal_year",
+            "fiscal_period",
+        )
+
     def current(self, as_of: dt.date = DEFAULT_AS_OF) -> CurrentPeriod:
         """The period containing `as_of` as literals (not found: all NULL)."""
         row = (

@@ -218,11 +218,13 @@ def inventory_projection_v1(combined: DataFrame, prices: DataFrame, cur: Current
 def inventory_projection_dev(combined_full_stock: DataFrame, cur: CurrentPeriod) -> DataFrame:
     """Earlier projection exposing each flow's within-year running sum, stock-only rows kept.
 
-    Stock-only rows have no keys and no first day, so all their running sums are zero; they are
-    computed without a window so the keyless group never collapses into one task. The material's
-    stock level over later periods is a grouped maximum joined back null-safely.
+    Stock-only rows have no keys and no first day, so all their running sums are zero; they need neither
+    a window nor a join, so the keyless group never collapses into one task. The material's stock level
+    over later periods is a grouped maximum joined back null-safely. The input is read three times, so it
+    is written to the checkpoint folder once.
     """
     fd = F.col("first_day_of_period")
+    combined_full_stock = combined_full_stock.checkpoint()
     keyed = combined_full_stock.filter(F.col("fiscal_year").isNotNull())
     keyless = combined_full_stock.filter(F.col("fiscal_year").isNull())
     later = (
@@ -234,9 +236,13 @@ def inventory_projection_dev(combined_full_stock: DataFrame, cur: CurrentPeriod)
     keyed = keyed.repartition("material_id", "fiscal_year").select(
         "*", *[_within_year_running(fut[f]).alias(f"{f}_running_sum") for f in FLOWS]
     )
-    keyless = keyless.select("*", *[F.lit(0).cast("decimal(38,4)").alias(f"{f}_running_sum") for f in FLOWS])
+    keyed = keyed.join(later, keyed["material_id"].eqNullSafe(later["l_material_id"]), "left").drop("l_material_id")
+    keyless = keyless.select(
+        "*",
+        *[F.lit(0).cast("decimal(38,4)").alias(f"{f}_running_sum") for f in FLOWS],
+        later.filter(F.col("l_material_id").isNull()).select("later_stock").scalar().alias("later_stock"),
+    )
     rows = keyed.unionByName(keyless)
-    rows = rows.join(later, rows["material_id"].eqNullSafe(later["l_material_id"]), "left")
     stock = F.when(fd < cur.first_day, F.col("starting_inventory")).otherwise(F.col("later_stock"))
     out = rows.select(
         *KEYS,

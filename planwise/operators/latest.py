@@ -12,7 +12,7 @@ Two shapes cover every case, both safe under a hot key:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwise.functions.columns import conform
@@ -101,6 +101,37 @@ def latest_stock_per_material(stock: DataFrame) -> DataFrame:
     return latest.select("material_id", "date", "unrestricted_inventory")
 
 
+# What can change about an order from one extract to the next.
+ORDER_STATE = ["bsc_start", "act_finish_date", "order_quantity", "del_quantity", "material_id"]
+
+
+def order_states(orders: DataFrame) -> DataFrame:
+    """The state of each order in each extract: its row of that date loaded last (file name, then the
+    values themselves, break ties). The states of some states and new rows are those of all their rows."""
+    best = F.max(F.struct("loaded_at", "file_name", *ORDER_STATE)).alias("best")
+    return orders.groupBy("order_id", "doc_date").agg(best).select("order_id", "doc_date", "best.*")
+
+
+def production_order_history(states: DataFrame) -> DataFrame:
+    """Periods in which an order stayed as it was, numbered per order; the last one has no end.
+
+    A window holds one order's states, at most one for each extract.
+    """
+    by_date = Window.partitionBy("order_id").orderBy("doc_date")
+    state = F.struct(*ORDER_STATE)
+    changes = states.withColumn("before", F.lag(state).over(by_date)).filter(~F.col("before").eqNullSafe(state))
+    return conform(
+        changes.select(
+            "*",
+            F.row_number().over(by_date).alias("version"),
+            F.col("doc_date").alias("valid_from"),
+            F.lead("doc_date").over(by_date).alias("valid_to"),
+        ),
+        "order_id bigint, version int, valid_from date, valid_to date, material_id string, bsc_start date, "
+        "act_finish_date date, order_quantity decimal(18,3), del_quantity decimal(18,3)",
+    )
+
+
 def current_production_orders(orders: DataFrame) -> DataFrame:
     """One current record per order: the row with the greatest (doc_date, loaded_at, file_name).
 

@@ -170,6 +170,16 @@ def last_order_file(groups: DataFrame) -> DataFrame:
     return groups.agg(F.max("file_name"))
 
 
+def _plan_with_orders(plan: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Every plan row next to the order group of its key, and the groups without any plan row.
+
+    This is a full outer join in two parts: the left join lets adaptive execution split a key with many
+    plan rows over several tasks, which it can't do in a full join. NULL keys match nothing.
+    """
+    unplanned = groups.join(plan.select(*keys).distinct(), keys, "left_anti")
+    return plan.join(groups, keys, "left").unionByName(unplanned, allowMissingColumns=True)
+
+
 def fact_production(
     plan_pmn_date: DataFrame,
     orders_latest: DataFrame,
@@ -188,7 +198,7 @@ def fact_production(
     grouped_orders = order_groups(orders_latest, calendar, cur, first_year)
     last_file = last_order_file(grouped_orders).scalar()
     keys = ["material_id", "fiscal_year", "fiscal_period"]
-    joined = plan.join(grouped_orders, keys, "full")
+    joined = _plan_with_orders(plan, grouped_orders, keys)
     periods = calendar.periods().select("fiscal_year", "fiscal_period", "first_day_of_period")
     dated = joined.join(F.broadcast(periods), ["fiscal_year", "fiscal_period"])
     price = prices.select(
@@ -217,9 +227,18 @@ def fact_production(
     return cur.guard(conform(out, FACT_PRODUCTION_COLUMNS))
 
 
-def produced_materials(fact: DataFrame) -> DataFrame:
-    """Distinct material ids present in a production fact."""
-    return fact.select("material_id").filter(F.col("material_id").isNotNull()).distinct()
+def produced_materials(
+    plan_pmn_date: DataFrame, orders_latest: DataFrame, calendar: FiscalCalendar, cur: CurrentPeriod, first_year: int = 2025
+) -> DataFrame:
+    """Distinct material ids of the production fact, read from its plan and orders without building it."""
+    periods = calendar.periods().select("fiscal_year", "fiscal_period")
+    planned = plan_pmn_date.join(F.broadcast(periods), ["fiscal_year", "fiscal_period"])
+    ordered = _start_period(orders_latest, calendar)
+    ids = [
+        rows.filter(not_excluded("material_id") & (F.col("fiscal_year") >= first_year)).select("material_id")
+        for rows in (planned, ordered)
+    ]
+    return cur.guard(ids[0].unionByName(ids[1]).distinct())
 
 
 def fact_production_archive(
@@ -241,7 +260,7 @@ def fact_production_archive(
     )
     keys = ["material_id", "fiscal_year", "fiscal_period"]
     periods = calendar.periods().select("fiscal_year", "fiscal_period", "first_day_of_period")
-    out = plan.join(groups, keys, "full").join(F.broadcast(periods), ["fiscal_year", "fiscal_period"])
+    out = _plan_with_orders(plan, groups, keys).join(F.broadcast(periods), ["fiscal_year", "fiscal_period"])
     return cur.guard(
         conform(
             out,

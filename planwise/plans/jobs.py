@@ -23,6 +23,7 @@ from planwise.operators import obsolescence as obs
 from planwise.operators import production as prod
 from planwise.operators import sales
 from planwise.operators import sequential as seq
+from planwise.operators import supply_risk as risk
 from planwise.sources.tables import MATERIAL_COLUMNS, PlanningSources
 
 DEFAULT_AS_OF = cal.DEFAULT_AS_OF
@@ -81,7 +82,9 @@ class PlanningContext:
         )
 
     def produced_materials(self) -> DataFrame:
-        return prod.produced_materials(self.fact_production())
+        return prod.produced_materials(
+            self.plan_pmn_date(), self.orders_latest(), self.calendar, self.cur, self.first_year
+        )
 
     def plan_pivot(self) -> DataFrame:
         return self._reused("sales_plan_pivot", lambda: sales.account_pivot(self.src.commercial_plan(), self.calendar))
@@ -164,6 +167,19 @@ class PlanningContext:
     def with_obsolescence_netted(self) -> DataFrame:
         return obs.inventory_with_obsolescence_netted(self.projection_v2(), self.obsolescence(), self.cur)
 
+    def current_stock(self) -> DataFrame:
+        return risk.current_stock(self.src.stock_snapshots(), self.cur)
+
+    def outlook(self) -> DataFrame:
+        supply = prod.forecast_shifted_v2(self.orders_latest(), self.lead_time(), self.calendar)
+        return risk.outlook(self.orders_forecast(), supply, self.current_stock(), self.calendar, self.cur)
+
+    def stock_coverage(self) -> DataFrame:
+        classes = risk.demand_classes(self.actual_pivot(), self.calendar, self.cur)
+        return risk.safety_stock_coverage(
+            self.outlook(), self.current_stock(), classes, self.src.setting("coverage_targets"), self.cur
+        )
+
     def current_orders(self) -> DataFrame:
         return latest.current_production_orders(self.src.production_orders())
 
@@ -584,6 +600,38 @@ def weekly_order_completions(spark, source_dir) -> DataFrame:
     return ana.weekly_order_completions(latest.current_production_orders(src.production_orders()))
 
 
+# Supply risk ---------------------------------------------------------------------------------------
+
+
+def forecast_value_at_risk(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Forecast units that neither stock nor open orders cover, valued at price and ranked."""
+    c = _ctx(spark, source_dir, as_of)
+    return risk.forecast_value_at_risk(c.outlook(), c.src.unit_prices(), c.cur)
+
+
+def safety_stock_coverage(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Periods of forecast demand that current stock covers, against the target of the demand class."""
+    return _ctx(spark, source_dir, as_of).stock_coverage()
+
+
+def replenishment_proposals(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What to produce, and when to start, so that stock meets demand and its coverage target."""
+    c = _ctx(spark, source_dir, as_of)
+    return risk.replenishment_proposals(c.outlook(), c.stock_coverage(), c.lead_time(), c.cur)
+
+
+def release_stability_index(spark, source_dir) -> DataFrame:
+    """How much each material's forecast of one period moved over the releases."""
+    return risk.release_stability_index(forecast_release_waterfall(spark, source_dir))
+
+
+def plan_release_gap(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Planned units of each site not yet covered by the orders of the newest extract."""
+    c = _ctx(spark, source_dir, as_of)
+    newest = latest.current_production_orders(c.orders_latest())
+    return risk.plan_release_gap(c.plan_per_site(), newest, c.src.setting("order_sites"), c.calendar, c.cur)
+
+
 # Demand models -------------------------------------------------------------------------------------
 
 

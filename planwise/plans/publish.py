@@ -8,13 +8,20 @@ written.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pandas as pd
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from planwise.operators.calendar import FiscalCalendar
+from planwise.operators import inventory, latest
 from planwise.plans import jobs
 from planwise.plans.store import TableStore, new_run_id
 from planwise.session import shared_dir
@@ -41,18 +48,35 @@ class SchemaMismatch(ValueError):
     pass
 
 
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _differing_files(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The files whose footer names other columns or types than declared."""
+    for block in files:
+        found = []
+        for uri in block["uri"]:
+            system, path = FileSystem.from_uri(uri)
+            with system.open_input_file(path) as file:
+                found.append(_columns(from_arrow_schema(ParquetFile(file).schema.to_arrow_schema(), True)))
+        yield block.assign(found=found).query("found != declared")
+
+
 def check_schemas(spark: SparkSession, source_dir: str) -> None:
-    """Fail, before anything is written, if any source's columns or types differ from its declaration."""
-    problems = []
-    for name in SOURCE_SCHEMAS:
-        found = spark.read.parquet(source_path(source_dir, name)).schema
-        expected = source_schema(name)
-        got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-        want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
-        if got != want:
-            problems.append(f"{name}: found {got}, declared {want}")
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+    """Fail, before anything is written, if any file's columns or types differ from its source's declaration.
+
+    Tasks read the footers of all files; only some of the differing ones are brought back for the message.
+    """
+    files = [
+        (uri, _columns(source_schema(name)))
+        for name in SOURCE_SCHEMAS
+        for uri in spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name)).inputFiles()
+    ]
+    listed = spark.createDataFrame(files, "uri string, declared string")
+    differing = listed.mapInPandas(_differing_files, "uri string, declared string, found string").take(10)
+    if differing:
+        raise SchemaMismatch("; ".join(f"{d.uri}: found {d.found}, declared {d.declared}" for d in differing))
 
 
 def ingest_planning_sources(spark: SparkSession, source_dir: str, root: str | None = None, run_id: str | None = None):
@@ -72,6 +96,39 @@ def ingest_planning_sources(spark: SparkSession, source_dir: str, root: str | No
     return spark.createDataFrame(summary, "source string, rows_read bigint, rows_written bigint")
 
 
+# Order tables --------------------------------------------------------------------------------------
+
+
+def _merge_orders(spark, source_dir, root, name, reduce_rows: Callable[[DataFrame], DataFrame]) -> TableStore:
+    """Reduce the extracts of a folder, together with the table stored before, to a new version of it."""
+    store = TableStore(spark, root or f"{default_root(spark, name)}/{uuid.uuid4().hex}")
+    rows = reduce_rows(PlanningSources(spark, source_dir).production_orders())
+    if store.current_paths(name):
+        rows = reduce_rows(rows.unionByName(store.read(name)))
+    store.write(name, rows, new_run_id())
+    return store
+
+
+def merge_production_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge order extracts into the stored order table, one current record per order, and return it.
+
+    Extracts may come in any order and more than once. Without `root` a new table is started.
+    """
+    store = _merge_orders(spark, source_dir, root, "production_orders", latest.current_production_orders)
+    return store.read("production_orders")
+
+
+def merge_order_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge order extracts into the stored change history of all orders and return the history.
+
+    The table `order_states` keeps what the history is made from, so a late extract corrects it. Without
+    `root` a new history is started.
+    """
+    store = _merge_orders(spark, source_dir, root, "order_states", latest.order_states)
+    store.write("order_history", latest.production_order_history(store.read("order_states")), new_run_id())
+    return store.read("order_history")
+
+
 # Validation ----------------------------------------------------------------------------------------
 
 NEGATIVE_QUANTITY = {
@@ -238,16 +295,26 @@ def projection_snapshot_history(
     run_id: str | None = None,
 ) -> DataFrame:
     """History of inventory projections, one per as-of date, merged by as-of: running one date again
-    replaces that date's rows only, whatever the order in which dates are run."""
+    replaces that date's rows only, whatever the order in which dates are run.
+
+    Supply and demand per period don't depend on the date, so a run computes and writes them once.
+    """
     root = root or default_root(spark, "history")
     run_id = run_id or new_run_id()
     dates = as_of_dates or monthly_as_of_dates(dt.date(2024, 7, 15), dt.date(2025, 6, 15))
     store = TableStore(spark, root)
+    context = jobs.PlanningContext(spark, source_dir, dates[0], first_year)
+    current = {as_of: context.calendar.current(as_of) for as_of in dates}
+    if not store.finished("supply_and_demand", run_id):
+        inside = next((as_of for as_of in dates if current[as_of].found), dates[0])
+        flows = jobs.supply_demand_combine(spark, source_dir, inside, first_year)
+        store.write("supply_and_demand", flows, run_id)
+    flows = store.read_run("supply_and_demand", run_id)
     for as_of in dates:
         key = as_of.isoformat()
         if store.finished("projection_history", run_id, key):
             continue
-        proj = jobs.inventory_projection_v2(spark, source_dir, as_of, first_year).select(
+        proj = inventory.inventory_projection_v2(flows, current[as_of]).select(
             F.lit(as_of).alias("as_of"),
             "material_id",
             "fiscal_year",

@@ -64,6 +64,12 @@ SOURCE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Tables that planners keep beside the delivered sources: what holds for an order or a demand class.
+SETTING_SCHEMAS: dict[str, str] = {
+    "coverage_targets": "demand_class string, target_periods decimal(18,2)",
+    "order_sites": "order_id bigint, site string",
+}
+
 # Raw column holding the material id of each source that has one.
 MATERIAL_COLUMNS: dict[str, str] = {
     "material_master": "material",
@@ -162,6 +168,10 @@ class PlanningSources:
             self._raw[name] = read_raw(self.spark, self.source_dir, name, self.extra_dirs)
         return self._raw[name]
 
+    def setting(self, name: str) -> DataFrame:
+        """A table of SETTING_SCHEMAS, as it is."""
+        return self.spark.read.schema(SETTING_SCHEMAS[name]).parquet(source_path(self.source_dir, name))
+
     def clean(self, name: str) -> DataFrame:
         return clean_source(name, self.raw(name))
 

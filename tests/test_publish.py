@@ -48,6 +48,24 @@ def test_ingest_with_a_changed_column_type_writes_nothing(spark, sf0001):
     assert os.listdir(root) == []
 
 
+@pytest.mark.parametrize("change", ["extra", "missing"])
+def test_ingest_checks_every_file_of_a_source(spark, sf0001, change):
+    bad = tempfile.mkdtemp(prefix="run-")
+    for name in os.listdir(sf0001):
+        if name != "lead_times.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(bad, name))
+    table = pq.read_table(os.path.join(sf0001, "lead_times.parquet"))
+    # Made-up drift for the test: only the second of three files has another set of columns.
+    other = table.append_column("note", table.column(0)) if change == "extra" else table.drop_columns("scheduled_date")
+    os.mkdir(os.path.join(bad, "lead_times.parquet"))
+    for i, part in enumerate([table, other, table]):
+        pq.write_table(part, os.path.join(bad, "lead_times.parquet", f"{i}.parquet"))
+    root = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(publish.SchemaMismatch, match="1.parquet"):
+        publish.ingest_planning_sources(spark, bad, root)
+    assert os.listdir(root) == []
+
+
 def test_validation_counts_match_direct_counts(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-")
     got = {(r.source, r.check): r.violations for r in publish.validate_planning_sources(spark, sf001, root).collect()}
