@@ -17,11 +17,12 @@ from planwise.functions.columns import months_crossed
 from planwise.operators.calendar import FiscalCalendar
 from planwise.operators.sales import orders_forecast_from_weeks
 from planwise.sources.tables import trim_id
-from planwise.streaming.state import current_state, start_keyed_state
+from planwise.streaming.state import KeyedTable, current_state, start_keyed_state
 
-ORDER_STATE = "order_state"
-FORECAST_STATE = "forecast_week_state"
-ALERT_STATE = "batch_alert_state"
+ORDER_STATE = KeyedTable("production_orders", ("order_id",))
+FORECAST_STATE = KeyedTable("forecast_weeks", ("material_id", "ForecastWeek", "ForecastYear"))
+# A batch's alert belongs to its earliest alerting snapshot.
+ALERT_STATE = KeyedTable("batch_alerts", ("material_id", "batch"), prefer="-unix_date(si_date)")
 
 ORDER_VERSION = ["doc_date", "loaded_at", "file_name", "material_id", "bsc_start", "act_finish_date",
                  "order_quantity", "del_quantity"]
@@ -48,7 +49,7 @@ def start_order_state(orders: DataFrame, root: str, trigger_once: bool = True) -
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """The current order table maintained by :func:`start_order_state`."""
-    state = current_state(spark, root, ORDER_STATE, ["order_id"])
+    state = current_state(spark, root, ORDER_STATE)
     return state.select(
         "order_id", "material_id", "doc_date", "bsc_start", "act_finish_date", "order_quantity", "del_quantity",
         "file_name", "loaded_at",
@@ -79,12 +80,12 @@ def start_forecast_state(releases: DataFrame, root: str, trigger_once: bool = Tr
 
 def current_orders_forecast(spark: SparkSession, root: str, calendar: FiscalCalendar) -> DataFrame:
     """The period demand forecast from the week state kept by :func:`start_forecast_state`."""
-    weeks = current_state(spark, root, FORECAST_STATE, ["material_id", "ForecastWeek", "ForecastYear"])
+    weeks = current_state(spark, root, FORECAST_STATE)
     return orders_forecast_from_weeks(weeks.select("material_id", "ForecastWeek", "ForecastYear", "ForecastValue"), calendar)
 
 
 def start_batch_alerts(batches: DataFrame, root: str, horizon_months: int = 12, trigger_once: bool = True) -> StreamingQuery:
-    """Keep, per batch and snapshot date, the alerting rows' earliest expiry and quantity.
+    """Keep one alert per batch: its first alerting snapshot with that day's earliest expiry and quantity.
 
     A row alerts when it is on hand (unrestricted > 0), has an expiry, and at most `horizon_months`
     month boundaries separate the snapshot from the expiry (expired rows alert too)."""
@@ -104,10 +105,7 @@ def start_batch_alerts(batches: DataFrame, root: str, horizon_months: int = 12,
 
 def current_batch_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per batch that ever alerted: its first alerting snapshot with that day's figures."""
-    per_date = current_state(spark, root, ALERT_STATE, ["material_id", "batch", "si_date"])
-    first = per_date.groupBy("material_id", "batch").agg(F.min("si_date").alias("si_date"))
-    alerts = per_date.join(first, ["material_id", "batch", "si_date"], "left_semi")
-    return alerts.select(
+    return current_state(spark, root, ALERT_STATE).select(
         "material_id",
         "batch",
         F.col("si_date").alias("alert_date"),

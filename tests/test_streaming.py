@@ -5,6 +5,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from planwise.operators.calendar import FiscalCalendar
@@ -12,6 +13,7 @@ from planwise.operators.latest import current_production_orders
 from planwise.operators.sales import orders_forecast
 from planwise.sources.tables import SOURCE_SCHEMAS, PlanningSources, clean_source
 from planwise.streaming import jobs as sj
+from planwise.streaming import state as stream_state
 
 D = dt.date
 T = dt.datetime
@@ -53,7 +55,9 @@ ORDER_FILES = [
 ]
 
 
-def test_order_state_equals_batch_result_across_a_restart(spark):
+@pytest.mark.parametrize("merge_every", [1, 2, 20])
+def test_order_state_equals_batch_result_across_a_restart(spark, monkeypatch, merge_every):
+    monkeypatch.setattr(stream_state, "MERGE_EVERY", merge_every)
     work = tempfile.mkdtemp(prefix="run-")
     incoming, state = f"{work}/in", f"{work}/state"
     _drop(spark, incoming, "production_orders", "f0", ORDER_FILES[0])
@@ -102,7 +106,9 @@ def test_forecast_state_ignores_late_rows_of_older_releases(spark, data_root):
     assert sum(r[4] for r in got) == Decimal("10.00")
 
 
-def test_batch_alerts_use_the_earliest_alerting_snapshot_whatever_the_arrival_order(spark):
+@pytest.mark.parametrize("merge_every", [1, 20])
+def test_batch_alerts_use_the_earliest_alerting_snapshot_whatever_the_arrival_order(spark, monkeypatch, merge_every):
+    monkeypatch.setattr(stream_state, "MERGE_EVERY", merge_every)
     work = tempfile.mkdtemp(prefix="run-")
     incoming, state = f"{work}/in", f"{work}/state"
     # Made-up batch snapshots; the August snapshot arrives before the July one.
