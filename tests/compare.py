@@ -31,9 +31,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (decimal.Decimal, float)):
-        f = float(v)
-        return float(f"{f:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    if isinstance(v, float):
+        return float(f"{v:.9g}")
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, int):
@@ -51,11 +52,10 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def rows_of_duck(con, sql: str, columns: list[str]) -> list[tuple]:
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
+def rows_of_duck(con, sql: str, dtypes: list[tuple[str, str]]) -> list[tuple]:
+    """Rows of a statement with the given columns; decimals in the given type, to be compared exactly."""
+    columns = [f'CAST("{c}" AS {t}) AS "{c}"' if t.startswith("decimal") else f'"{c}"' for c, t in dtypes]
+    return [tuple(_norm(x) for x in r) for r in con.sql(f"SELECT {', '.join(columns)} FROM ({sql.rstrip().rstrip(';')})").fetchall()]
 
 
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str:

@@ -22,5 +22,5 @@ def ducks(data_root):
 def test_job_matches_sql(spark, data_root, ducks, sample, name):
     source = os.path.join(data_root, sample)
     df = getattr(jobs, name)(spark, source)
-    problem = diff(rows_of_spark(df), rows_of_duck(ducks[sample], sql.statement(name), df.columns))
+    problem = diff(rows_of_spark(df), rows_of_duck(ducks[sample], sql.statement(name), df.dtypes))
     assert not problem, problem
