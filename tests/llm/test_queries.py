@@ -5,14 +5,16 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
 import struct
 import zlib
 
 import pytest
 import tiktoken
+from texts import prose
 
-from planwise.llm import byte_pairs, queries
+from planwise.llm import byte_pairs, language_model, queries
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -104,6 +106,15 @@ def test_word_frequencies_are_those_of_plain_counts(spark, corpus):
         assert -40_000 * r["n_tokens"] < r["score"] < 0
 
 
+def test_text_in_its_usual_order_is_likelier_than_shuffled(spark):
+    texts = [prose(k % 20, 80) for k in range(60)]
+    mixed_up = [" ".join(random.Random(k).sample(texts[k].split(), 80)) for k in range(20)]
+    rows = [(k, False, t) for k, t in enumerate(texts)] + [(100 + k, True, texts[k]) for k in range(20)] + [(200 + k, True, t) for k, t in enumerate(mixed_up)]
+    docs = spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs).collect()}
+    assert all(scores[100 + k] > scores[200 + k] + 20 for k in range(20))
+
+
 def test_held_out_documents_are_scored_by_quality(spark, corpus):
     folder, rows = corpus
     found = queries.quality_scores(spark, folder).collect()
