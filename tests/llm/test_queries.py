@@ -115,6 +115,12 @@ def test_text_in_its_usual_order_is_likelier_than_shuffled(spark):
     assert all(scores[100 + k] > scores[200 + k] + 20 for k in range(20))
 
 
+def test_scores_do_not_depend_on_how_rows_are_split(spark):
+    docs = spark.createDataFrame([(k, k % 5 == 0, prose(k, 60)) for k in range(40)], "doc_id long, held_out boolean, text string")
+    one, many = ({r["doc_id"]: r["score"] for r in language_model.score_texts(docs.repartition(n, "doc_id")).collect()} for n in (1, 6))
+    assert one == pytest.approx(many, rel=1e-9)
+
+
 def test_held_out_documents_are_scored_by_quality(spark, corpus):
     folder, rows = corpus
     found = queries.quality_scores(spark, folder).collect()
