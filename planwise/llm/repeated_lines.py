@@ -1,10 +1,10 @@
 """Removes passages of several lines that repeat across documents.
 
 A line ends at a line break or after a punctuation mark, since the same passage is often wrapped in
-another way. A rolling hash over the hashes of two neighbouring lines decides whether a chunk ends there, so
-chunks are cut alike wherever a passage stands. Chunks that several documents have are found by their
-hashes. What is removed is decided by bytes: a document's chunk has to equal that of the document which
-keeps it, and the lines around it go as well as far as they are equal.
+another way. At every line a chunk begins, with as many lines as it needs to be looked for. Chunks overlap,
+so a passage that has room for one is found wherever it stands. Chunks that several documents have are
+found by their hashes. What is removed is decided by bytes: a document's chunk has to equal that of the
+document which keeps it, and the lines after it go as well as far as they are equal.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ LEAST_WORDS = 10
 
 _STOP = byte_class(b".,;:!?")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 class Lines:
@@ -40,37 +41,20 @@ class Lines:
         self.next = np.append(self.starts[1:], len(data))[: len(self.starts)]
         self.ends = self.next - stops[self.next - 1]
         self.first = np.searchsorted(self.starts, block.offsets)
-        hashes = block.hashes(self.starts, self.ends)
-        #: Each chunk's first line, and each text's first chunk.
-        self.chunks = np.flatnonzero(self._cuts(hashes))
-        self.first_chunk = np.searchsorted(self.chunks, self.first)
-
-    def _cuts(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether a chunk begins at each line."""
-        n = len(hashes)
-        cuts = np.zeros(n, bool)
-        cuts[2:] = mixed(hashes[:-2] * _FACTOR + hashes[1:-1]) % np.uint64(2) == 0
-        top = self.first[:-1][np.diff(self.first) > 0]
-        cuts[top] = False
-        # of neighbouring cuts every second one counts, so that a chunk has two lines at least
-        change = np.flatnonzero(np.diff(np.concatenate([[False], cuts])))
-        place = np.arange(n) - np.repeat(np.concatenate([[0], change]), np.diff(np.concatenate([[0], change, [n]])))
-        cuts &= place % 2 == 0
-        cuts[top[top + 1 < n] + 1] = False
-        cuts[top] = True
-        return cuts
+        words = np.searchsorted(block.words()[0], np.append(self.starts, len(data)))
+        n = np.arange(len(self.starts))
+        last = np.repeat(self.first[1:], np.diff(self.first))
+        until = np.maximum(n + 2, np.searchsorted(words, words[:-1] + LEAST_WORDS))
+        #: The line after each line's chunk, and whether the text has enough lines for the chunk.
+        self.until = np.minimum(until, last)
+        self.whole = until <= last
 
     def hashes(self) -> np.ndarray:
-        """A hash of each chunk's lines; 0 for a chunk that is too short to be looked for."""
-        if not len(self.chunks):
-            return np.zeros(0, np.int64)
-        last = np.append(self.chunks[1:], len(self.starts))
-        place = np.arange(len(self.starts)) - np.repeat(self.chunks, last - self.chunks)
-        lines = self.block.hashes(self.starts, self.ends)
-        total = np.add.reduceat(mixed(lines + place.astype(np.uint64) * _FACTOR), self.chunks)
-        words = np.append(self.block.words()[0], len(self.block.data))
-        n = np.searchsorted(words, self.next[last - 1]) - np.searchsorted(words, self.starts[self.chunks])
-        return np.where((last - self.chunks >= 2) & (n >= LEAST_WORDS), mixed(total), np.uint64(0)).astype(np.int64)
+        """A hash of the chunk that begins at each line; 0 where the text ends too soon."""
+        n = len(self.starts)
+        powers, inverse = (np.cumprod(np.append(np.uint64(1), np.full(n, f, np.uint64)), dtype=np.uint64) for f in (_FACTOR, _INVERSE))
+        total = np.append(np.uint64(0), np.cumsum(self.block.hashes(self.starts, self.ends) * powers[:n], dtype=np.uint64))
+        return np.where(self.whole, mixed((total[self.until] - total[:-1]) * inverse[:n]), np.uint64(0)).astype(np.int64)
 
     def content(self, start: int, end: int) -> list[bytes]:
         """The lines from `start` to before `end`, without what ends them."""
@@ -81,7 +65,7 @@ def chunk_hashes(texts: pa.Array) -> list[pa.Array]:
     """The hashes of each text's chunks that can be looked for, each once."""
     lines = Lines(texts)
     hashes = lines.hashes()
-    owner = np.repeat(np.arange(len(texts)), np.diff(lines.first_chunk))[hashes != 0]
+    owner = np.repeat(np.arange(len(texts)), np.diff(lines.first))[hashes != 0]
     hashes = hashes[hashes != 0]
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
@@ -95,40 +79,36 @@ _HASHES = T.StructType([T.StructField("chunks", T.ArrayType(T.LongType()))])
 
 
 def _kept_passages(texts: pa.Array, wanted: list[list[int]]) -> list[list[tuple]]:
-    """For each text the wanted chunks: hash, and the lines before, inside and after."""
+    """For each text the wanted chunks: hash, their lines, and those that the next line's chunk adds."""
     lines = Lines(texts)
     hashes = lines.hashes().tolist()
-    bounds = [*lines.chunks.tolist(), len(lines.starts)]
     out = []
     for k, some in enumerate(wanted):
         left, found = set(some), []
-        first, last = lines.first_chunk[k], lines.first_chunk[k + 1]
-        for c in range(first, last):
+        for c in range(lines.first[k], lines.first[k + 1]):
             if hashes[c] in left:
                 left.remove(hashes[c])
-                before = lines.content(bounds[c - 1], bounds[c]) if c > first else []
-                after = lines.content(bounds[c + 1], bounds[c + 2]) if c + 1 < last else []
-                found.append((hashes[c], *map(b"\n".join, (before, lines.content(bounds[c], bounds[c + 1]), after))))
+                end = lines.until[c]
+                found.append((hashes[c], *map(b"\n".join, (lines.content(c, end), lines.content(end, lines.until[c + 1])))))
         out.append(found)
     return out
 
 
-def _without(lines: Lines, hashes: list[int], k: int, passages: dict[int, tuple[bytes, bytes, bytes]]) -> tuple[bytes, int]:
+def _without(lines: Lines, hashes: list[int], k: int, passages: dict[int, tuple[bytes, bytes]]) -> tuple[bytes, int]:
     """Text number k without the passages that equal the given ones, and how many lines went."""
     top, end = int(lines.first[k]), int(lines.first[k + 1])
     gone = np.zeros(end - top, bool)
-    chunks = [*lines.chunks[lines.first_chunk[k] : lines.first_chunk[k + 1]].tolist(), end]
-    for c, (a, b) in enumerate(zip(chunks, chunks[1:], strict=False)):
-        passage = passages.get(hashes[lines.first_chunk[k] + c])
-        if passage is None or b"\n".join(lines.content(a, b)) != passage[1]:
+    for c in range(top, end):
+        passage = passages.get(hashes[c])
+        at = int(lines.until[c])
+        if passage is None or b"\n".join(lines.content(c, at)) != passage[0]:
             continue
-        gone[a - top : b - top] = True
-        for step, at, around in ((-1, a - 1, passage[0].split(b"\n")[::-1]), (1, b, passage[2].split(b"\n"))):
-            for line in around:
-                if not top <= at < end or not line or lines.content(at, at + 1)[0] != line:
-                    break
-                gone[at - top] = True
-                at += step
+        gone[c - top : at - top] = True
+        for line in passage[1].split(b"\n"):
+            if at >= end or not line or lines.content(at, at + 1)[0] != line:
+                break
+            gone[at - top] = True
+            at += 1
     kept = np.flatnonzero(~gone) + top
     data = lines.block.data
     return b"".join(data[a:b].tobytes() for a, b in zip(lines.starts[kept], lines.next[kept], strict=True)), int(gone.sum())
@@ -160,12 +140,12 @@ def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> D
             for a, b in blocks(batch.column(0)):
                 part = batch.slice(a, b - a)
                 found = [p for some in _kept_passages(part.column(0), part.column(1).to_pylist()) for p in some]
-                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], t) for k, t in enumerate([pa.int64(), *[pa.binary()] * 3])], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], t) for k, t in enumerate([pa.int64(), *[pa.binary()] * 2])], names=names)
 
-    names = ["chunk", "before", "inside", "after"]
+    names = ["chunk", "inside", "after"]
     keepers = repeated.groupBy(F.col("keeper").alias("key")).agg(F.collect_list("chunk").alias("wanted"))
     passages = (
-        keyed.join(keepers, "key").select("text", "wanted").mapInArrow(keep, "chunk bigint, before binary, inside binary, after binary").dropDuplicates(["chunk"])
+        keyed.join(keepers, "key").select("text", "wanted").mapInArrow(keep, "chunk bigint, inside binary, after binary").dropDuplicates(["chunk"])
     )
     losers = chunks.join(repeated, "chunk").where("key != keeper").select("key", "chunk")
     lost = losers.join(written(passages), "chunk").groupBy("key").agg(F.collect_list(F.struct(*names)).alias("passages"))
@@ -182,7 +162,7 @@ def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> D
                     lines = Lines(texts.take(pa.array(hit)))
                     hashes, changed = lines.hashes().tolist(), texts.to_pylist()
                     for k, (row, some) in enumerate(zip(hit, part.column(len(columns)).take(pa.array(hit)).to_pylist(), strict=True)):
-                        text, counts[row] = _without(lines, hashes, k, {p["chunk"]: (p["before"], p["inside"], p["after"]) for p in some})
+                        text, counts[row] = _without(lines, hashes, k, {p["chunk"]: (p["inside"], p["after"]) for p in some})
                         changed[row] = text.decode()
                     texts = pa.array(changed, texts.type)
                 arrays = part.columns[: len(columns)]

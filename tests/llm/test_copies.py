@@ -89,6 +89,15 @@ def test_repeated_passages_stay_once(spark, documents):
         assert " ".join(WORD.findall(prose(300 + k, 60))[10:]) in left
 
 
+def test_short_passages_are_found_wherever_they_stand(documents):
+    shared = [prose(2000 + k, 55) for k in range(40)]
+    rows = [(k + 100 * n, f"{prose(3000 + k + 100 * n, 50)} {text} {prose(4000 + k + 100 * n, 50)}") for k, text in enumerate(shared) for n in range(2)]
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.without_repeated_lines(documents(rows)).collect()}
+    for k, text in enumerate(shared):
+        middle = " ".join(WORD.findall(text)[15:-15])
+        assert middle in " ".join(WORD.findall(got[k])) and middle not in " ".join(WORD.findall(got[k + 100]))
+
+
 def test_leaks_are_those_of_all_windows(spark, documents):
     items = [(k, prose(500 + k, 14 + 5 * k)) for k in range(8)] + [(8, None), (9, "three short words")]
     rows = [(k, f"{prose(600 + k, 30 + k)} {t.upper() if k % 2 else t} {prose(700 + k, 40)}") for k, t in items[:8]]
