@@ -8,6 +8,8 @@ All steps are DataFrame expressions:
    bits: of two fingerprints that differ in 11 bits or fewer, one block differs in two bits or fewer.
    Items are therefore listed under each value of a block within two bits of their own, and a window
    finds all items within the radius by its own four values.
+   Fingerprints of similar windows can differ in more bits. A window therefore also finds the items with
+   which it shares one of a few chosen shingles, as every item of the required similarity does.
 3. What is found is compared by the exact similarity of weighted five-word shingles.
 """
 
@@ -54,6 +56,20 @@ def _counted(shingles: str) -> Column:
     return F.expr(f"transform({shingles}, (s, i) -> struct(s, size(filter(slice({shingles}, 1, i), x -> x = s)) as n))")
 
 
+def _keys(counted: str) -> Column:
+    """The numbered shingles with the smallest hashes, so many that two sets of the required similarity share one.
+
+    Similar sets have all but a fifth of each in common, so the smallest common one is among these in both.
+    """
+    return F.expr(f"slice(array_sort(transform({counted}, c -> xxhash64(c))), 1, size({counted}) - cast(ceil({SIMILARITY} * size({counted})) as int) + 1)")
+
+
+def _keyed(rows: DataFrame, name: str, words: str) -> DataFrame:
+    """The column `name` of `rows` with each `key` of its words."""
+    shingles = rows.select(name, _shingles(words).alias("shingles")).select(name, _counted("shingles").alias("shingles"))
+    return shingles.select(name, F.explode(_keys("shingles")).alias("key"))
+
+
 def _blocks(fingerprint: Column) -> Column:
     """The four blocks of 16 bits, each with its place."""
     return F.array(*[F.shiftrightunsigned(fingerprint, 16 * k).bitwiseAND(F.lit(0xFFFF)) + (k << 16) for k in range(4)])
@@ -69,12 +85,15 @@ def similar_items(passages: DataFrame, items: DataFrame) -> DataFrame:
         "*", F.explode(F.array(*map(F.lit, _FLIPS))).alias("flip")
     )
     listed = written(listed.select("item_id", "item_print", F.col("own").bitwiseXOR(F.col("flip").cast("long")).alias("block")))
-    printed = passages.select("passage", F.split("passage", " ").alias("words")).select("passage", simhash("words").alias("print"))
+    split = passages.select("passage", F.split("passage", " ").alias("words"))
+    printed = split.select("passage", simhash("words").alias("print"))
+    sharing = _keyed(split, "passage", "words").join(_keyed(items, "item_id", "item"), "key").select("passage", "item_id")
     close = (
         printed.select("*", F.explode(_blocks(F.col("print"))).alias("block"))
         .join(listed, "block")
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select("passage", "item_id")
+        .union(sharing)
         .distinct()
     )
     both = (

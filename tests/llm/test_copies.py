@@ -116,6 +116,14 @@ def test_leaks_are_those_of_all_windows(spark, documents):
     assert {r["doc_id"] for r in contamination.without_leaks(docs, benchmark).collect()} == {i for i, _ in rows} - {i for i, _ in found}
 
 
+def test_items_without_their_last_words_are_found(spark):
+    items = [(k, " ".join(WORD.findall(prose(5000 + k, 40)))) for k in range(150)]
+    passages = [(" ".join([*t.split()[:36], *prose(6000 + k, 4).split()]),) for k, t in items]
+    known = spark.createDataFrame(items, "item_id long, text string").selectExpr("item_id", "split(text, ' ') as item")
+    found = contamination.similar_items(spark.createDataFrame(passages, "passage string"), known).collect()
+    assert sorted(r["item_id"] for r in found) == list(range(150))
+
+
 def test_languages_of_pages_from_all_evidence(spark):
     # Two invented languages with syllables of their own.
     sounds = {"aa": ["ka", "lo", "mi", "ter"], "bb": ["sun", "da", "vel", "oz"]}
