@@ -12,6 +12,7 @@ from planwise.llm import (
     contamination,
     language_model,
     near_duplicates,
+    overlap_join,
     page_language,
     quality_network,
     quality_rules,
@@ -113,3 +114,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every web page from its text, its declaration, its address and its host."""
     return page_language.identify_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of four-word shingles, and the component that links of 85 % similarity put it in."""
+    return overlap_join.linked_components(_table(spark, folder, "documents"))
