@@ -56,7 +56,9 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Words are lower-cased (A-Z) and end at ASCII white space. Fewer than four words are one shingle; a null
     text or one without words has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    # taken, as ascii_lower misplaces the texts of a sliced array
+    whole = pc.fill_null(texts.cast(pa.large_string()), "").take(pa.array(np.arange(len(texts))))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(whole))
     words = split.flatten()
     filled = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False).astype(bool)
     first = np.concatenate([[0], np.cumsum(filled)])[split.offsets.to_numpy()]

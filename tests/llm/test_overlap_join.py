@@ -97,3 +97,5 @@ def test_words_end_at_ascii_blanks_only():
     sets, first = overlap_join.shingle_sets(texts)
     assert np.diff(first).tolist() == [len(plain_set(t)) for t in texts.to_pylist()]
     assert sets[first[0] : first[1]].tolist() == sets[first[3] : first[4]].tolist()
+    part, _ = overlap_join.shingle_sets(texts[3:])
+    assert part.tolist() == sets[first[3] :].tolist()
