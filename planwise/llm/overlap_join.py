@@ -44,6 +44,11 @@ WIDTH = 4
 BLOCK_TEXT = 1 << 22
 #: Bytes of keys that are sorted at once.
 SLICE_BYTES = 1 << 25
+#: Parts of all hashes in which shingles are counted, to tell texts apart that can't be linked.
+PARTS = 64
+#: Entries of short lists above which they are counted at once. In a large group of near copies all lists are
+#: long and hold nearly the same texts, so a merge has nothing to skip.
+CROWDED = 1000
 #: Cost of a binary search for each halving of a list, against merging one entry.
 PROBE_COST = 0.0085
 
@@ -127,6 +132,17 @@ def range_keys(sets: np.ndarray, first: np.ndarray, percent: int = PERCENT) -> t
     return mixed(content + mixed(name + np.uint64(1))), owner[copy]
 
 
+_COUNTS = T.StructType([T.StructField("n", T.LongType()), T.StructField("parts", T.ArrayType(T.IntegerType()))])
+
+
+def _counts(texts: pa.Array) -> list[pa.Array]:
+    """How many shingles each text has, and how many in each of `PARTS` equal parts of all hashes."""
+    sets, first = shingle_sets(texts)
+    cell = np.repeat(np.arange(len(texts)), np.diff(first)) * PARTS + (sets % np.uint64(PARTS)).astype(np.int64)
+    parts = np.bincount(cell, minlength=len(texts) * PARTS).astype(np.int32)
+    return [pa.array(np.diff(first)), pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * PARTS, parts)]
+
+
 def _packed_keys(slices: int):
     """Sorts the keys of a block of texts into slices.
 
@@ -213,14 +229,18 @@ def linked_texts(texts: pa.Array, queries: np.ndarray, percent: int = PERCENT) -
         lists = lists[np.argsort(length[lists], kind="stable")]
         aside = min(need - 1, int(need / (PROBE_COST * math.log2(length[lists[-1]]) + 1)))
         short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-        hits = on_lists([entries[begin[x] : begin[x] + length[x]].tolist() for x in short], need - aside)
-        hits.pop(query, None)
-        found, count = np.array(list(hits), np.int64), np.array(list(hits.values()), np.int64)
-        step = max(1, (1 << 20) // max(len(long), 1))
-        for k in range(0, len(found) if len(long) else 0, step):
-            wanted = (long[:, None] * len(sizes) + found[None, k : k + step]).ravel()
+        if length[short].sum() > CROWDED:
+            count = np.bincount(np.concatenate([entries[begin[x] : begin[x] + length[x]] for x in lists]), minlength=len(sizes))
+            count[query] = 0
+            found = np.flatnonzero(count >= need)
+            count = count[found]
+        else:
+            hits = on_lists([entries[begin[x] : begin[x] + length[x]].tolist() for x in short], need - aside)
+            hits.pop(query, None)
+            found, count = np.array(list(hits), np.int64), np.array(list(hits.values()), np.int64)
+            wanted = (long[:, None] * len(sizes) + found).ravel()
             place = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
-            count[k : k + step] += (places[place] == wanted).reshape(len(long), -1).sum(axis=0)
+            count += (places[place] == wanted).reshape(len(long), len(found)).sum(axis=0)
         partners = found[100 * count >= percent * (sizes[query] + sizes[found] - count)]
         if len(partners):
             yield query, partners
@@ -268,6 +288,21 @@ def _links(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     return placed.join(texts.select("node", "text"), "node").groupBy("slot").applyInArrow(_links_in_slot, "a bigint, b bigint")
 
 
+def _possible_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of `pairs` (lead, node) that can be linked by their counts of shingles in parts of all hashes.
+
+    What two counts differ by is the least that the sets differ by in that part.
+    """
+    counts = texts.select("node", "n", "parts")
+    apart = F.aggregate(F.zip_with("parts", "lead_parts", lambda a, b: F.abs(a - b)), F.lit(0), lambda a, b: a + b)
+    return (
+        pairs.join(counts, "node")
+        .join(counts.toDF("lead", "lead_n", "lead_parts"), "lead")
+        .where(apart * (100 + PERCENT) <= (F.col("n") + F.col("lead_n")) * (100 - PERCENT))
+        .select("lead", "node")
+    )
+
+
 def linked_components(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` for every row of `docs` (doc_id, text).
 
@@ -279,25 +314,30 @@ def linked_components(docs: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(content, 256))
     source = docs.select("doc_id", content.alias("text"), digest.alias("digest"))
     copies = source.groupBy("digest").agg(F.first("text").alias("text"), F.min("doc_id").alias("doc_id"))
-    counted = with_text_columns(
-        copies, "text", "shingles", T.StructType([T.StructField("n", T.LongType())]), lambda texts: [np.diff(shingle_sets(texts)[1])]
-    )
-    distinct = written(counted.select("digest", "doc_id", "text", F.col("shingles.n").alias("n")).withColumn("node", F.monotonically_increasing_id()))
+    counted = with_text_columns(copies, "text", "shingles", _COUNTS, _counts)
+    distinct = written(counted.select("digest", "doc_id", "text", "shingles.*").withColumn("node", F.monotonically_increasing_id()))
     # a shingle stands in about 0.45 keys of 16 bytes
     slices = int((distinct.agg(F.sum("n")).first()[0] or 0) * 7 // SLICE_BYTES) + 1
     packed = distinct.where("n > 0").select("node", "text").mapInArrow(_packed_keys(slices), "slice bigint, keys binary, nodes binary")
     members = written(packed.groupBy("slice").applyInArrow(_met, "key bigint, node bigint"))
     leads = members.groupBy("key").agg(F.min("node").alias("lead"))
     meetings = written(members.join(leads, "key").select("lead", "node").distinct())
-    texts = written(distinct.join(meetings.select("node").distinct(), "node").select("node", "text", F.octet_length("text").cast("long").alias("size")))
-    links = saved(_links(meetings.withColumn("query", F.col("lead") == F.col("node")), texts))
+    texts = written(
+        distinct.join(meetings.select("node").distinct(), "node").select("node", "text", "n", "parts", F.octet_length("text").cast("long").alias("size"))
+    )
+    near = _possible_links(meetings.where("lead != node"), texts)
+    asked = near.select("lead", F.col("lead").alias("node"), F.lit(True).alias("query")).distinct()
+    links = saved(_links(written(near.withColumn("query", F.lit(False)).unionByName(asked)), texts))
     classes = connected_components(links)
     joined = (
         meetings.join(classes.withColumnRenamed("root", "own"), "node", "left")
         .join(classes.select(F.col("node").alias("lead"), F.col("root").alias("theirs")), "lead", "left")
-        .withColumn("query", F.coalesce("own", "node") != F.coalesce("theirs", "lead"))
+        .select("lead", "node", (F.coalesce("own", "node") != F.coalesce("theirs", "lead")).alias("query"))
     )
-    more = _links(written(joined.select("lead", "node", "query")), texts)
+    joined = written(joined)
+    # two texts that meet have been compared already
+    open_ones = joined.groupBy("lead").agg(F.max("query").alias("open"), F.count(F.lit(1)).alias("met")).where("open and met > 2")
+    more = _links(joined.join(open_ones.select("lead"), "lead"), texts)
     classes = connected_components(links.union(more))
     labelled = written(distinct.select("digest", "doc_id", "n", "node").join(classes, "node", "left").withColumn("root", F.coalesce("root", "node")))
     named = labelled.join(labelled.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")

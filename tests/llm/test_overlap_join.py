@@ -60,6 +60,7 @@ def test_components_are_those_of_all_pairs(spark, documents, rows):
 def test_large_meetings_are_searched_in_blocks(spark, documents, rows, monkeypatch):
     monkeypatch.setattr(overlap_join, "BLOCK_TEXT", 2000)
     monkeypatch.setattr(overlap_join, "SLICE_BYTES", 5000)
+    monkeypatch.setattr(overlap_join, "CROWDED", 3)
     found = overlap_join.linked_components(documents(rows).repartition(3)).collect()
     assert sorted(map(tuple, found)) == plain_components(rows)
 
