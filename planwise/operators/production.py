@@ -88,26 +88,29 @@ def shift_orders(
     calendar: FiscalCalendar,
     scale_lead: bool,
     yield_factor=YIELD_FACTOR,
+    split: tuple[str, ...] = (),
 ) -> DataFrame:
     """Order quantity moved from the basic start date by the lead time to the period of availability,
-    times the yield factor (None for none). NULL starts and targets outside the calendar drop."""
+    times the yield factor (None for none). NULL starts and targets outside the calendar drop. Text columns
+    in `split` are further keys."""
     per_start = (
         order_rows.filter(F.col("bsc_start").isNotNull())
-        .groupBy("material_id", "bsc_start")
+        .groupBy("material_id", *split, "bsc_start")
         .agg(F.sum("order_quantity").alias("q"))
     )
     with_lead = per_start.join(_lead(lead_time), "material_id", "left")
     lead_days = scaled_lead_days("planned_delivery_time") if scale_lead else plain_lead_days("planned_delivery_time")
-    moved = with_lead.select("material_id", "q", F.date_add("bsc_start", lead_days).alias("target_date"))
+    moved = with_lead.select("material_id", *split, "q", F.date_add("bsc_start", lead_days).alias("target_date"))
     shifted = moved.join(F.broadcast(_target_period(calendar)), "target_date")
     qty = F.col("q") * F.lit(yield_factor) if yield_factor is not None else F.col("q")
-    out = shifted.groupBy("material_id", "fiscal_year", "fiscal_period", "first_day_of_period").agg(
+    out = shifted.groupBy("material_id", *split, "fiscal_year", "fiscal_period", "first_day_of_period").agg(
         F.sum(qty).alias("units_forecast")
     )
     scale = 4 if yield_factor is not None else 3
+    further = "".join(f"{c} string, " for c in split)
     return conform(
         out,
-        "material_id string, fiscal_year int, fiscal_period int, first_day_of_period date, "
+        f"material_id string, {further}fiscal_year int, fiscal_period int, first_day_of_period date, "
         f"units_forecast decimal(38,{scale})",
     )
 

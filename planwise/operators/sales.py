@@ -19,15 +19,15 @@ PIVOT_ACCOUNTS = [NET_SALES, UNITS]
 KEYS = ["material_id", "fiscal_year", "fiscal_period"]
 
 
-def newest_release_weeks(forecast: DataFrame) -> DataFrame:
+def newest_release_weeks(forecast: DataFrame, split: tuple[str, ...] = ()) -> DataFrame:
     """One row per (material_id, ForecastWeek, ForecastYear): the greatest ForecastValue (NULL lowest)
     of the newest release (greatest FileYear, then FilePeriod). Markets are not summed; load time and
-    arrival order play no part. Rows without a material are ignored.
+    arrival order play no part. Rows without a material are ignored. Columns in `split` are further keys.
 
     Two hash aggregations: the greatest value per (week key, release), then the value of the newest
     release per week key (releases are unique per key after the first step).
     """
-    keys = ["material_id", "ForecastWeek", "ForecastYear"]
+    keys = ["material_id", *split, "ForecastWeek", "ForecastYear"]
     release = (F.col("file_year").cast("long") * 1000 + F.col("file_period")).alias("release")
     per_release = (
         forecast.filter(F.col("material_id").isNotNull())
@@ -58,6 +58,14 @@ def orders_forecast(forecast: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     return orders_forecast_from_weeks(newest_release_weeks(forecast), calendar)
 
 
+def orders_forecast_per_site(forecast: DataFrame, market_sites: DataFrame, calendar: FiscalCalendar) -> DataFrame:
+    """The demand forecast of each site: what `orders_forecast` gives for only the markets it supplies."""
+    weeks = newest_release_weeks(forecast.join(market_sites, "Market"), ("site",))
+    placed = weeks_to_periods(weeks, calendar.week_map())
+    out = placed.groupBy(*KEYS, "site").agg(F.sum("ForecastValue").alias("forecast"))
+    return conform(out, "material_id string, site string, fiscal_year int, fiscal_period int, forecast decimal(38,2)")
+
+
 def orders_forecast_from_weeks(weeks: DataFrame, calendar: FiscalCalendar) -> DataFrame:
     """Kept weekly values (material_id, ForecastWeek, ForecastYear, ForecastValue) summed per period."""
     placed = weeks_to_periods(weeks, calendar.week_map())

@@ -8,26 +8,33 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwise.operators import analytics as ana
 from planwise.operators import approximate as approx
+from planwise.operators import backtest
 from planwise.operators import calendar as cal
 from planwise.operators import demand
 from planwise.operators import inventory as inv
 from planwise.operators import latest
 from planwise.operators import materials as mat
 from planwise.operators import obsolescence as obs
+from planwise.operators import order_finish
 from planwise.operators import production as prod
 from planwise.operators import sales
 from planwise.operators import sequential as seq
+from planwise.operators import site_supply, stockout
 from planwise.operators import supply_risk as risk
-from planwise.sources.tables import MATERIAL_COLUMNS, PlanningSources
+from planwise.sources.tables import MATERIAL_COLUMNS, KnownSources, PlanningSources, trim_id
 
 DEFAULT_AS_OF = cal.DEFAULT_AS_OF
 FIRST_YEAR = 2025
+#: Past dates whose projections are computed at the same time.
+REPLAYS_AT_ONCE = 4
 
 
 class PlanningContext:
@@ -41,9 +48,10 @@ class PlanningContext:
         first_year: int = FIRST_YEAR,
         materials: list[str] | DataFrame | None = None,
         extra_dirs: tuple[str, ...] | list[str] = (),
+        sources: PlanningSources | None = None,
     ):
         self.spark = spark
-        self.src = PlanningSources(spark, source_dir, materials, extra_dirs)
+        self.src = sources or PlanningSources(spark, source_dir, materials, extra_dirs)
         self.as_of = as_of
         self.first_year = first_year
         self.calendar = cal.FiscalCalendar(self.src.calendar())
@@ -632,6 +640,53 @@ def plan_release_gap(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return risk.plan_release_gap(c.plan_per_site(), newest, c.src.setting("order_sites"), c.calendar, c.cur)
 
 
+def stockout_probability(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How likely each material is to have run out by the end of each future period."""
+    c = _ctx(spark, source_dir, as_of)
+    accuracy = ana.forecast_accuracy(c.actual_pivot(), c.src.forecast_releases(), c.calendar, c.cur)
+    return stockout.stockout_probability(c.outlook(), stockout.past_ratios(accuracy), c.cur)
+
+
+def site_supply_balance(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stock per material, site and period, with transfers from sites with stock left to sites that run short."""
+    c = _ctx(spark, source_dir, as_of)
+    counts = c.src.setting("site_stock_snapshots").withColumn("material_id", trim_id("material_id"))
+    placed = c.orders_latest().join(c.src.setting("order_sites").filter("site is not null"), "order_id")
+    supply = prod.shift_orders(placed, c.lead_time(), c.calendar, scale_lead=False, split=("site",))
+    demand = sales.orders_forecast_per_site(c.src.forecast_releases(), c.src.setting("market_sites"), c.calendar)
+    return site_supply.site_supply_balance(site_supply.site_opening_stock(counts, c.cur), supply, demand, c.calendar, c.cur)
+
+
+def open_order_finish_forecast(spark, source_dir) -> DataFrame:
+    """When each open production order is expected to finish, learned from finished orders."""
+    orders = latest.current_production_orders(PlanningSources(spark, source_dir).production_orders())
+    return order_finish.open_order_finish_forecast(orders)
+
+
+def order_finish_errors(spark, source_dir) -> DataFrame:
+    """How far that expectation is off on the latest finished orders, next to always expecting the median."""
+    orders = latest.current_production_orders(PlanningSources(spark, source_dir).production_orders())
+    return order_finish.held_out_errors(orders)
+
+
+def projection_backtest(spark, source_dir, dates: list[dt.date] | None = None) -> DataFrame:
+    """Past projections, each from only what was known on its date, against the stock counted later.
+
+    `dates` are the 15th of each month from July 2024 to May 2025 by default. Each date's projection is
+    written to the checkpoint folder, so the result doesn't carry the plans of all dates.
+    """
+    dates = dates or [dt.date(2024 + m // 12, m % 12 + 1, 15) for m in range(6, 17)]
+
+    def replay(as_of: dt.date) -> DataFrame:
+        c = PlanningContext(spark, source_dir, as_of, as_of.year, sources=KnownSources(spark, source_dir, as_of))
+        return backtest.from_now_on(c.projection_v2(), c.calendar, c.cur).checkpoint()
+
+    # dates don't depend on each other, so some are planned while others run
+    with ThreadPoolExecutor(REPLAYS_AT_ONCE) as pool:
+        replayed = reduce(DataFrame.unionByName, pool.map(replay, dates))
+    return backtest.against_counts(replayed, PlanningSources(spark, source_dir).stock_snapshots())
+
+
 # Demand models -------------------------------------------------------------------------------------
 
 

@@ -12,6 +12,7 @@ view applies the boundary rules once:
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,10 +65,12 @@ SOURCE_SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Tables that planners keep beside the delivered sources: what holds for an order or a demand class.
+# Tables kept beside the delivered sources: what holds for an order, a market, a site or a demand class.
 SETTING_SCHEMAS: dict[str, str] = {
     "coverage_targets": "demand_class string, target_periods decimal(18,2)",
     "order_sites": "order_id bigint, site string",
+    "market_sites": "Market string, site string",
+    "site_stock_snapshots": "material_id string, site string, date date, unrestricted_inventory decimal(18,3)",
 }
 
 # Raw column holding the material id of each source that has one.
@@ -255,3 +258,34 @@ class PlanningSources:
 
     def commercial_forecast(self) -> DataFrame:
         return self.clean("commercial_forecast")
+
+
+class KnownSources(PlanningSources):
+    """The sources as they were on a past day: without rows dated or loaded later.
+
+    Undated lead times stay. Actuals count as known once their month is over; sources without a date of
+    their own are whole.
+    """
+
+    KNOWN_BY = {
+        "production_plan": "doc_date",
+        "stock_snapshots": "date",
+        "lead_times": "scheduled_date",
+        "production_orders": "loaded_at",
+        "forecast_releases": "loaded_at",
+    }
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date):
+        super().__init__(spark, source_dir)
+        self.as_of = as_of
+
+    def raw(self, name: str) -> DataFrame:
+        rows = super().raw(name)
+        if name == "commercial_actual":
+            return rows.filter(F.col("year") * 12 + F.col("month") < self.as_of.year * 12 + self.as_of.month)
+        if name not in self.KNOWN_BY:
+            return rows
+        day = F.col(self.KNOWN_BY[name])
+        # as a bound on the column itself, the filter reaches the files
+        known = day < F.lit(self.as_of + dt.timedelta(days=1))
+        return rows.filter(known | day.isNull() if name == "lead_times" else known)
