@@ -159,17 +159,19 @@ def inventory_with_obsolescence(
     """Projected inventory net of obsolete stock, adding back the demand consumed in the k periods since
     the last obsolescence period (k = period - last obsolescence period, 1..12).
 
-    The twelve fixed-length frames share one partitioning and one sort.
+    One window collects the demand of the last twelve rows, of which the last k are summed.
     """
-    df = _with_obsolescence(projection, obsolescence).withColumn("last_obs_period", _last_obs_period())
+    df = _with_obsolescence(projection, obsolescence).select(
+        "*",
+        _last_obs_period().alias("last_obs_period"),
+        F.collect_list(F.struct("sales_plan", "sales_forecast")).over(_rows_before(horizon_months)).alias("recent"),
+    )
     k = F.col("fiscal_period") - F.coalesce(F.col("last_obs_period"), F.lit(1))
+    counted = F.col("obsolescence_qty").isNotNull() & k.between(1, horizon_months) & (F.size("recent") > 0)
+    last_k = F.slice("recent", F.greatest(F.size("recent") - k, F.lit(0)) + 1, F.greatest(k, F.lit(0)))
 
     def demand_since(flow: str) -> Column:
-        e = None
-        for n in range(1, horizon_months + 1):
-            branch = F.sum(flow).over(_rows_before(n))
-            e = F.when(k == n, branch) if e is None else e.when(k == n, branch)
-        return F.when(F.col("obsolescence_qty").isNotNull(), e)
+        return F.when(counted, F.aggregate(last_k, F.lit(0).cast("decimal(38,4)"), lambda total, row: (total + row[flow]).cast("decimal(38,4)")))
 
     df = df.withColumn("cumulative_sales_plan", demand_since("sales_plan")).withColumn(
         "cumulative_sales_forecast", demand_since("sales_forecast")

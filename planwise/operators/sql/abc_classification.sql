@@ -7,133 +7,6 @@ WITH cal AS (
     FROM cal GROUP BY fiscal_year, fiscal_period
 ), days AS (
     SELECT cal.*, per.first_day_of_period, per.period_days_count FROM cal JOIN per USING (fiscal_year, fiscal_period)
-), cur AS (
-    SELECT first_day_of_period AS cur_fd FROM days WHERE date = DATE '2025-06-15'
-), lt AS (
-    SELECT material_id, planned_delivery_time FROM (
-        SELECT rtrim(material) AS material_id, planned_delivery_time,
-               ROW_NUMBER() OVER (PARTITION BY rtrim(material)
-                                  ORDER BY scheduled_date DESC NULLS LAST, planned_delivery_time DESC NULLS LAST) AS rn
-        FROM lead_times WHERE material IS NOT NULL) x
-    WHERE rn = 1
-), plan_pmn AS (
-    SELECT rtrim(material_id) AS material_id, pil_material_id, fiscal_year, fiscal_period, units_plan, doc_date, doc_name, site
-    FROM production_plan WHERE doc_date = (SELECT MAX(doc_date) FROM production_plan WHERE site = 'PMN')
-), plan_site AS (
-    SELECT rtrim(material_id) AS material_id, pil_material_id, fiscal_year, fiscal_period, units_plan, doc_date, doc_name, site
-    FROM (SELECT *, MAX(doc_date) OVER (PARTITION BY site) AS latest FROM production_plan) p WHERE doc_date = latest
-), orders AS (
-    SELECT order_id, rtrim(material_id) AS material_id, doc_date, bsc_start, act_finish_date, order_quantity, del_quantity, file_name
-    FROM production_orders WHERE doc_date = (SELECT MAX(doc_date) FROM production_orders)
-), pl AS (
-    SELECT material_id, fiscal_year, fiscal_period, units_plan FROM plan_pmn
-    WHERE material_id IS NOT NULL AND material_id NOT LIKE '4%' AND fiscal_year >= 2025
-), og AS (
-    SELECT o.material_id, o.file_name, d.fiscal_year, d.fiscal_period
-    FROM orders o JOIN days d ON d.date = o.bsc_start
-    WHERE o.material_id IS NOT NULL AND o.material_id NOT LIKE '4%' AND d.fiscal_year >= 2025
-    GROUP BY o.material_id, o.file_name, d.fiscal_year, d.fiscal_period
-), produced AS (
-    SELECT DISTINCT j.material_id FROM (
-        SELECT coalesce(pl.material_id, og.material_id) AS material_id,
-               coalesce(pl.fiscal_year, og.fiscal_year) AS fiscal_year, coalesce(pl.fiscal_period, og.fiscal_period) AS fiscal_period
-        FROM pl FULL JOIN og ON pl.material_id = og.material_id AND pl.fiscal_year = og.fiscal_year
-                            AND pl.fiscal_period = og.fiscal_period) j
-    JOIN per ON j.fiscal_year = per.fiscal_year AND j.fiscal_period = per.fiscal_period
-), newest AS (
-    SELECT material_id, ForecastWeek, ForecastYear, ForecastValue FROM (
-        SELECT rtrim(Material) AS material_id, ForecastWeek, ForecastYear, ForecastValue,
-               ROW_NUMBER() OVER (PARTITION BY rtrim(Material), ForecastWeek, ForecastYear
-                                  ORDER BY CAST(FileYear AS INT) DESC, CAST(FilePeriod AS INT) DESC,
-                                           ForecastValue DESC NULLS LAST) AS rn
-        FROM forecast_releases WHERE Material IS NOT NULL) x
-    WHERE rn = 1
-), wmap AS (
-    SELECT YearWeekINT AS year_week, fiscal_period, first_day_of_period FROM (
-        SELECT *, ROW_NUMBER() OVER (PARTITION BY YearWeekINT ORDER BY date) AS rn FROM days) x
-    WHERE rn = 1
-), fr AS (
-    SELECT n.material_id, n.ForecastYear AS fiscal_year, w.fiscal_period, w.first_day_of_period, pr.asp_logic,
-           SUM(n.ForecastValue) AS units_forecast, CAST(pr.asp_logic * SUM(n.ForecastValue) AS DOUBLE) AS amount_forecast
-    FROM newest n JOIN wmap w ON w.year_week = n.ForecastYear * 100 + n.ForecastWeek
-    LEFT JOIN unit_prices pr ON rtrim(pr.material) = n.material_id AND year(pr.date) = n.ForecastYear AND month(pr.date) = w.fiscal_period
-    WHERE n.ForecastYear >= 2025
-    GROUP BY n.material_id, n.ForecastYear, w.fiscal_period, w.first_day_of_period, pr.asp_logic
-), ppiv AS (
-    SELECT rtrim(c.material_id) AS material_id, c.year AS fiscal_year, c.month AS fiscal_period, cal.date AS first_day_of_period,
-           SUM(CASE WHEN c.acount = 'NORMALIZED_NET_SALES' THEN c.amount END) AS sales,
-           SUM(CASE WHEN c.acount = 'NORMALIZED_UNITS' THEN c.amount END) AS units
-    FROM commercial_plan c JOIN cal ON cal.fiscaldateint = c.fiscal_date_int
-    WHERE c.acount IN ('NORMALIZED_NET_SALES', 'NORMALIZED_UNITS') AND c.year >= 2025
-    GROUP BY rtrim(c.material_id), c.year, c.month, cal.date
-), apiv AS (
-    SELECT rtrim(c.material_id) AS material_id, c.year AS fiscal_year, c.month AS fiscal_period, cal.date AS first_day_of_period,
-           SUM(CASE WHEN c.acount = 'NORMALIZED_NET_SALES' THEN c.amount END) AS sales,
-           SUM(CASE WHEN c.acount = 'NORMALIZED_UNITS' THEN c.amount END) AS units
-    FROM commercial_actual c JOIN cal ON cal.fiscaldateint = c.fiscal_date_int
-    WHERE c.acount IN ('NORMALIZED_NET_SALES', 'NORMALIZED_UNITS') AND c.year >= 2025
-    GROUP BY rtrim(c.material_id), c.year, c.month, cal.date
-), fpj AS (
-    SELECT coalesce(f.material_id, p.material_id) AS material_id, coalesce(f.fiscal_year, p.fiscal_year) AS fiscal_year,
-           coalesce(f.fiscal_period, p.fiscal_period) AS fiscal_period,
-           coalesce(f.first_day_of_period, p.first_day_of_period) AS first_day_of_period,
-           f.units_forecast, f.amount_forecast, p.units AS units_plan, p.sales AS amount_plan
-    FROM fr f FULL JOIN ppiv p ON f.material_id = p.material_id AND f.fiscal_year = p.fiscal_year AND f.fiscal_period = p.fiscal_period
-), fs_raw AS (
-    SELECT coalesce(x.material_id, a.material_id) AS material_id, coalesce(x.fiscal_year, a.fiscal_year) AS fiscal_year,
-           coalesce(x.fiscal_period, a.fiscal_period) AS fiscal_period,
-           coalesce(x.first_day_of_period, a.first_day_of_period) AS first_day_of_period,
-           x.units_plan, x.units_forecast, a.units AS units_actual,
-           x.amount_plan, x.amount_forecast, a.sales AS amount_actual
-    FROM fpj x FULL JOIN apiv a ON x.material_id = a.material_id AND x.fiscal_year = a.fiscal_year AND x.fiscal_period = a.fiscal_period
-), fs AS (
-    SELECT r.material_id, r.fiscal_year, r.fiscal_period, r.first_day_of_period,
-           r.units_plan, CASE WHEN r.first_day_of_period >= c.cur_fd THEN r.units_plan ELSE r.units_actual END AS units_plan_with_actual,
-           r.units_forecast, CASE WHEN r.first_day_of_period >= c.cur_fd THEN r.units_forecast ELSE r.units_actual END AS units_forecast_with_actual,
-           r.units_actual,
-           CAST(r.amount_plan AS DOUBLE) AS amount_plan,
-           CAST(CASE WHEN r.first_day_of_period >= c.cur_fd THEN r.amount_plan ELSE r.amount_actual END AS DOUBLE) AS amount_plan_with_actual,
-           r.amount_forecast,
-           CASE WHEN r.first_day_of_period >= c.cur_fd THEN r.amount_forecast ELSE CAST(r.amount_actual AS DOUBLE) END AS amount_forecast_with_actual,
-           CAST(r.amount_actual AS DOUBLE) AS amount_actual
-    FROM fs_raw r CROSS JOIN cur c
-    WHERE r.material_id IN (SELECT material_id FROM produced)
-), ost AS (
-    SELECT rtrim(s.material_no) AS material_id, s.date, f.fiscal_year, f.fiscal_period, s.unrestricted_inventory AS starting_inventory
-    FROM stock_snapshots s JOIN per f ON s.date = f.first_day_of_period
-    WHERE s.material_no IS NOT NULL AND f.fiscal_year >= 2025
-), pp2 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.units_plan) AS units_plan
-    FROM (SELECT p.material_id, p.units_plan,
-                 per.first_day_of_period + CAST(15 + coalesce(lt.planned_delivery_time, 0) AS INT) AS target
-          FROM plan_site p JOIN per ON p.fiscal_year = per.fiscal_year AND p.fiscal_period = per.fiscal_period
-          LEFT JOIN lt ON lt.material_id = p.material_id) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
-), pf2 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.order_quantity * 0.9) AS units_forecast
-    FROM (SELECT o.material_id, o.order_quantity, o.bsc_start + CAST(coalesce(lt.planned_delivery_time, 0) AS INT) AS target
-          FROM orders o LEFT JOIN lt ON lt.material_id = o.material_id) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
-), pp1 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.units_plan) AS units_plan
-    FROM (SELECT p.material_id, p.units_plan,
-                 per.first_day_of_period + CAST(per.period_days_count
-                     + coalesce(CAST(round(lt.planned_delivery_time * 7 / 5.0, 0) AS INT), 0) AS INT) AS target
-          FROM plan_pmn p JOIN per ON p.fiscal_year = per.fiscal_year AND p.fiscal_period = per.fiscal_period
-          LEFT JOIN lt ON lt.material_id = p.material_id
-          WHERE p.material_id IS NOT NULL AND p.material_id NOT LIKE '4%' AND p.fiscal_year >= 2025) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
-), pf1 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.order_quantity * 0.9) AS units_forecast
-    FROM (SELECT o.material_id, o.order_quantity,
-                 o.bsc_start + CAST(coalesce(CAST(round(lt.planned_delivery_time * 7 / 5.0, 0) AS INT), 0) AS INT) AS target
-          FROM orders o LEFT JOIN lt ON lt.material_id = o.material_id
-          WHERE o.material_id IS NOT NULL AND o.material_id NOT LIKE '4%' AND year(o.bsc_start) >= 2025) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
 ), curp AS (
     SELECT d.first_day_of_period AS cur_fd, d.fiscal_year AS cur_fy, d.fiscal_period AS cur_fp FROM days d WHERE d.date = DATE '2025-06-15'
 ), apiv_all AS (
@@ -143,13 +16,6 @@ WITH cal AS (
     FROM commercial_actual c JOIN cal ON cal.fiscaldateint = c.fiscal_date_int
     WHERE c.acount IN ('NORMALIZED_NET_SALES', 'NORMALIZED_UNITS')
     GROUP BY rtrim(c.material_id), c.year, c.month, cal.date
-), ppiv_all AS (
-    SELECT rtrim(c.material_id) AS material_id, c.year AS fiscal_year, c.month AS fiscal_period, cal.date AS first_day_of_period,
-           SUM(CASE WHEN c.acount = 'NORMALIZED_NET_SALES' THEN c.amount END) AS sales,
-           SUM(CASE WHEN c.acount = 'NORMALIZED_UNITS' THEN c.amount END) AS units
-    FROM commercial_plan c JOIN cal ON cal.fiscaldateint = c.fiscal_date_int
-    WHERE c.acount IN ('NORMALIZED_NET_SALES', 'NORMALIZED_UNITS')
-    GROUP BY rtrim(c.material_id), c.year, c.month, cal.date
 ), last12 AS (
     SELECT fiscal_year, fiscal_period FROM (
         SELECT *, ROW_NUMBER() OVER (ORDER BY first_day_of_period DESC) AS k FROM per

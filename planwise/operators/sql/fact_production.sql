@@ -9,19 +9,9 @@ WITH cal AS (
     SELECT cal.*, per.first_day_of_period, per.period_days_count FROM cal JOIN per USING (fiscal_year, fiscal_period)
 ), cur AS (
     SELECT first_day_of_period AS cur_fd FROM days WHERE date = DATE '2025-06-15'
-), lt AS (
-    SELECT material_id, planned_delivery_time FROM (
-        SELECT rtrim(material) AS material_id, planned_delivery_time,
-               ROW_NUMBER() OVER (PARTITION BY rtrim(material)
-                                  ORDER BY scheduled_date DESC NULLS LAST, planned_delivery_time DESC NULLS LAST) AS rn
-        FROM lead_times WHERE material IS NOT NULL) x
-    WHERE rn = 1
 ), plan_pmn AS (
     SELECT rtrim(material_id) AS material_id, pil_material_id, fiscal_year, fiscal_period, units_plan, doc_date, doc_name, site
     FROM production_plan WHERE doc_date = (SELECT MAX(doc_date) FROM production_plan WHERE site = 'PMN')
-), plan_site AS (
-    SELECT rtrim(material_id) AS material_id, pil_material_id, fiscal_year, fiscal_period, units_plan, doc_date, doc_name, site
-    FROM (SELECT *, MAX(doc_date) OVER (PARTITION BY site) AS latest FROM production_plan) p WHERE doc_date = latest
 ), orders AS (
     SELECT order_id, rtrim(material_id) AS material_id, doc_date, bsc_start, act_finish_date, order_quantity, del_quantity, file_name
     FROM production_orders WHERE doc_date = (SELECT MAX(doc_date) FROM production_orders)

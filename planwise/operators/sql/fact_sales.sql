@@ -9,19 +9,9 @@ WITH cal AS (
     SELECT cal.*, per.first_day_of_period, per.period_days_count FROM cal JOIN per USING (fiscal_year, fiscal_period)
 ), cur AS (
     SELECT first_day_of_period AS cur_fd FROM days WHERE date = DATE '2025-06-15'
-), lt AS (
-    SELECT material_id, planned_delivery_time FROM (
-        SELECT rtrim(material) AS material_id, planned_delivery_time,
-               ROW_NUMBER() OVER (PARTITION BY rtrim(material)
-                                  ORDER BY scheduled_date DESC NULLS LAST, planned_delivery_time DESC NULLS LAST) AS rn
-        FROM lead_times WHERE material IS NOT NULL) x
-    WHERE rn = 1
 ), plan_pmn AS (
     SELECT rtrim(material_id) AS material_id, pil_material_id, fiscal_year, fiscal_period, units_plan, doc_date, doc_name, site
     FROM production_plan WHERE doc_date = (SELECT MAX(doc_date) FROM production_plan WHERE site = 'PMN')
-), plan_site AS (
-    SELECT rtrim(material_id) AS material_id, pil_material_id, fiscal_year, fiscal_period, units_plan, doc_date, doc_name, site
-    FROM (SELECT *, MAX(doc_date) OVER (PARTITION BY site) AS latest FROM production_plan) p WHERE doc_date = latest
 ), orders AS (
     SELECT order_id, rtrim(material_id) AS material_id, doc_date, bsc_start, act_finish_date, order_quantity, del_quantity, file_name
     FROM production_orders WHERE doc_date = (SELECT MAX(doc_date) FROM production_orders)
@@ -98,41 +88,5 @@ WITH cal AS (
            CAST(r.amount_actual AS DOUBLE) AS amount_actual
     FROM fs_raw r CROSS JOIN cur c
     WHERE r.material_id IN (SELECT material_id FROM produced)
-), ost AS (
-    SELECT rtrim(s.material_no) AS material_id, s.date, f.fiscal_year, f.fiscal_period, s.unrestricted_inventory AS starting_inventory
-    FROM stock_snapshots s JOIN per f ON s.date = f.first_day_of_period
-    WHERE s.material_no IS NOT NULL AND f.fiscal_year >= 2025
-), pp2 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.units_plan) AS units_plan
-    FROM (SELECT p.material_id, p.units_plan,
-                 per.first_day_of_period + CAST(15 + coalesce(lt.planned_delivery_time, 0) AS INT) AS target
-          FROM plan_site p JOIN per ON p.fiscal_year = per.fiscal_year AND p.fiscal_period = per.fiscal_period
-          LEFT JOIN lt ON lt.material_id = p.material_id) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
-), pf2 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.order_quantity * 0.9) AS units_forecast
-    FROM (SELECT o.material_id, o.order_quantity, o.bsc_start + CAST(coalesce(lt.planned_delivery_time, 0) AS INT) AS target
-          FROM orders o LEFT JOIN lt ON lt.material_id = o.material_id) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
-), pp1 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.units_plan) AS units_plan
-    FROM (SELECT p.material_id, p.units_plan,
-                 per.first_day_of_period + CAST(per.period_days_count
-                     + coalesce(CAST(round(lt.planned_delivery_time * 7 / 5.0, 0) AS INT), 0) AS INT) AS target
-          FROM plan_pmn p JOIN per ON p.fiscal_year = per.fiscal_year AND p.fiscal_period = per.fiscal_period
-          LEFT JOIN lt ON lt.material_id = p.material_id
-          WHERE p.material_id IS NOT NULL AND p.material_id NOT LIKE '4%' AND p.fiscal_year >= 2025) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
-), pf1 AS (
-    SELECT m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period, SUM(m.order_quantity * 0.9) AS units_forecast
-    FROM (SELECT o.material_id, o.order_quantity,
-                 o.bsc_start + CAST(coalesce(CAST(round(lt.planned_delivery_time * 7 / 5.0, 0) AS INT), 0) AS INT) AS target
-          FROM orders o LEFT JOIN lt ON lt.material_id = o.material_id
-          WHERE o.material_id IS NOT NULL AND o.material_id NOT LIKE '4%' AND year(o.bsc_start) >= 2025) m
-    JOIN days d ON d.date = m.target
-    GROUP BY m.material_id, d.fiscal_year, d.fiscal_period, d.first_day_of_period
 )
 SELECT * FROM fs

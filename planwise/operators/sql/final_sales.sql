@@ -6,8 +6,6 @@ WITH cal AS (
     SELECT fiscal_year, fiscal_period, MIN(date) AS first_day_of_period FROM cal GROUP BY fiscal_year, fiscal_period
 ), days AS (
     SELECT cal.*, per.first_day_of_period FROM cal JOIN per USING (fiscal_year, fiscal_period)
-), cur AS (
-    SELECT first_day_of_period AS cur_fd FROM days WHERE date = DATE '2025-06-15'
 ), newest AS (
     SELECT material_id, ForecastWeek, ForecastYear, ForecastValue FROM (
         SELECT rtrim(Material) AS material_id, ForecastWeek, ForecastYear, ForecastValue,

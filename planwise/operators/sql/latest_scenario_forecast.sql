@@ -2,12 +2,6 @@
 WITH cal AS (
     SELECT date, CAST(FiscalYear AS INT) AS fiscal_year, CAST(FiscalPeriod AS INT) AS fiscal_period, YearWeekINT, fiscaldateint
     FROM fiscal_calendar
-), per AS (
-    SELECT fiscal_year, fiscal_period, MIN(date) AS first_day_of_period FROM cal GROUP BY fiscal_year, fiscal_period
-), days AS (
-    SELECT cal.*, per.first_day_of_period FROM cal JOIN per USING (fiscal_year, fiscal_period)
-), cur AS (
-    SELECT first_day_of_period AS cur_fd FROM days WHERE date = DATE '2025-06-15'
 ), m AS (
     SELECT c.*, cal.date AS matched FROM commercial_forecast c JOIN cal ON cal.fiscaldateint = c.fiscal_date_int
     WHERE c.acount IN ('NORMALIZED_NET_SALES', 'NORMALIZED_UNITS')
