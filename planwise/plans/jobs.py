@@ -20,10 +20,10 @@ from planwise.operators import backtest
 from planwise.operators import calendar as cal
 from planwise.operators import demand
 from planwise.operators import inventory as inv
-from planwise.operators import latest
+from planwise.operators import lateness, latest, level_shifts
 from planwise.operators import materials as mat
 from planwise.operators import obsolescence as obs
-from planwise.operators import order_finish
+from planwise.operators import order_finish, pegging
 from planwise.operators import production as prod
 from planwise.operators import sales
 from planwise.operators import sequential as seq
@@ -669,6 +669,29 @@ def order_finish_errors(spark, source_dir) -> DataFrame:
     return order_finish.held_out_errors(orders)
 
 
+def order_lateness(spark, source_dir) -> DataFrame:
+    """Days by which each order missed the lead time planned when it started."""
+    src = PlanningSources(spark, source_dir)
+    return lateness.order_lateness(latest.current_production_orders(src.production_orders()), src.lead_times())
+
+
+def _pegged(c: PlanningContext) -> tuple[DataFrame, DataFrame]:
+    orders = pegging.open_order_supply(latest.current_production_orders(c.orders_latest()), c.lead_time(), c.cur)
+    batches = pegging.usable_batches(c.src.batch_stock(), c.cur)
+    return pegging.supply_pegging(batches, orders, c.orders_forecast(), c.calendar, c.cur), orders
+
+
+def supply_pegging(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Which batch or open order covers which period's demand, and where that goes wrong."""
+    return _pegged(_ctx(spark, source_dir, as_of))[0]
+
+
+def order_reschedule_messages(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open orders to speed up, delay, keep or cancel."""
+    c = _ctx(spark, source_dir, as_of)
+    return pegging.order_reschedule_messages(*_pegged(c), c.calendar, c.cur)
+
+
 def projection_backtest(spark, source_dir, dates: list[dt.date] | None = None) -> DataFrame:
     """Past projections, each from only what was known on its date, against the stock counted later.
 
@@ -698,6 +721,12 @@ def statistical_demand_forecast(spark, source_dir, as_of=DEFAULT_AS_OF, horizon:
     return demand.statistical_demand_forecast(sales.account_pivot(src.commercial_actual(), calendar), calendar, cur, horizon)
 
 
+def demand_level_shifts(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per material: the levels that its monthly demand went through."""
+    c = _ctx(spark, source_dir, as_of)
+    return level_shifts.demand_level_shifts(c.actual_pivot(), c.calendar, c.cur)
+
+
 def demand_pattern_clustering(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per material: demand-shape features (interval, variability, trend, seasonality, expected growth)
     and the planning-policy group they place it in."""
