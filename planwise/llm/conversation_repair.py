@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -31,6 +30,7 @@ BATCH_TEXT = 1 << 22
 
 _BLANKS = " \t\n\v\f\r"
 _LETTERS = " DIKR"
+_ROLES = ("s", "u", "a")
 #: Bits of a letter, and of the letters of one turn: up to two inserted turns, then the turn's own edit.
 _BITS, _FIELD = 3, 9
 #: The state after a role's initial; states are the initials themselves, and "" before any turn.
@@ -46,7 +46,6 @@ def _field(letters: str) -> int:
     return sum(_LETTERS.index(x) << _BITS * (2 - i) for i, x in enumerate(letters))
 
 
-@cache
 def _edges(state: str, initial: str, fault: str) -> list[tuple[str, int, int]]:
     """Next state, cost and letters of all ways to edit a turn; inserted turns come before it."""
     found = []
@@ -62,6 +61,15 @@ def _edges(state: str, initial: str, fault: str) -> list[tuple[str, int, int]]:
     return found
 
 
+#: The edges from every state, by the turn's initial (empty: any other) and fault.
+_EDGES = {
+    (state, initial, fault): _edges(state, initial, fault)
+    for state in ("", "s", "u", "a")
+    for initial in ("", "s", "u", "a")
+    for fault in ("", "blank", "duplicate", "truncated")
+}
+
+
 def _shortest(start: dict[str, tuple[int, int]], run: list[tuple[str, str]]) -> dict[str, tuple[int, int, int]]:
     """For every state after a run: its cost, the rank of the state it began in, and its letters.
 
@@ -72,7 +80,7 @@ def _shortest(start: dict[str, tuple[int, int]], run: list[tuple[str, str]]) ->
     for i, (initial, fault) in enumerate(run, 1):
         reached: dict[str, int] = {}
         for state, weight in best.items():
-            for after, cost, letters in _edges(state, initial, fault):
+            for after, cost, letters in _EDGES[state, initial if initial in _ROLES else "", fault]:
                 total = weight + (cost << top + _BITS) + (letters << top - _FIELD * i)
                 if total < reached.get(after, total + 1):
                     reached[after] = total

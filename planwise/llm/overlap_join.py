@@ -284,7 +284,8 @@ def _links(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     sought = divided.select("lead", "node", F.lit(False).alias("query"), row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"))
     seekers = divided.where("query").select("lead", "node", "query", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), column.alias("column"))
     slot = F.pmod(F.xxhash64("lead", "row", "column"), F.lit(volume // BLOCK_TEXT + 1))
-    placed = sought.unionByName(seekers).groupBy(slot.alias("slot"), "node").agg(F.max("query").alias("query"))
+    # written first: its size then tells whether it can be sent to the texts instead of moving them
+    placed = written(sought.unionByName(seekers).groupBy(slot.alias("slot"), "node").agg(F.max("query").alias("query")))
     return placed.join(texts.select("node", "text"), "node").groupBy("slot").applyInArrow(_links_in_slot, "a bigint, b bigint")
 
 
@@ -322,8 +323,9 @@ def linked_components(docs: DataFrame) -> DataFrame:
     members = written(packed.groupBy("slice").applyInArrow(_met, "key bigint, node bigint"))
     leads = members.groupBy("key").agg(F.min("node").alias("lead"))
     meetings = written(members.join(leads, "key").select("lead", "node").distinct())
+    met = written(meetings.select("node").distinct())
     texts = written(
-        distinct.join(meetings.select("node").distinct(), "node").select("node", "text", "n", "parts", F.octet_length("text").cast("long").alias("size"))
+        distinct.join(met, "node").select("node", "text", "n", "parts", F.octet_length("text").cast("long").alias("size"))
     )
     near = _possible_links(meetings.where("lead != node"), texts)
     asked = near.select("lead", F.col("lead").alias("node"), F.lit(True).alias("query")).distinct()

@@ -7,6 +7,7 @@ offsets that tell which part belongs to which text, so one numpy call serves all
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ def byte_class(members: bytes) -> np.ndarray:
 
 
 _SEPARATOR = byte_class(SEPARATORS)
+#: Bytes above which a range gets a digest of its own, and bytes whose short ranges are hashed at once.
+LONG_RANGE, PIECE_BYTES = 256, 1 << 18
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -67,7 +70,6 @@ class TextBlock:
         self.data = held[at[0] : at[-1]]
         if lower:
             self.data = np.where((self.data >= 65) & (self.data <= 90), self.data + np.uint8(32), self.data)
-        self._prefix: np.ndarray | None = None
 
     def count(self, flags: np.ndarray) -> np.ndarray:
         """How many bytes of each text are flagged."""
@@ -99,13 +101,31 @@ class TextBlock:
         return starts, ends, first
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hashes of byte ranges: equal for equal bytes, wherever they stand."""
-        if self._prefix is None:
-            terms = (self.data.astype(np.uint64) + np.uint64(1)) * _powers(_FACTOR, len(self.data))
-            self._prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-            self._inverse = _powers(_INVERSE, len(self.data) + 1)
-        span = (self._prefix[ends] - self._prefix[starts]) * self._inverse[starts]
-        return mixed(span + (ends - starts).astype(np.uint64))
+        """64-bit hashes of byte ranges: equal for equal bytes, wherever they stand.
+
+        Short ranges are hashed side by side as polynomials. Long ones could be built so that those are equal
+        (a Thue-Morse word and its complement are), so they get a BLAKE2 digest each.
+        """
+        out = np.zeros(len(starts), np.uint64)
+        powers, inverses = (_powers(base, min(len(self.data) + 1, PIECE_BYTES + LONG_RANGE)) for base in (_FACTOR, _INVERSE))
+        long = ends - starts > LONG_RANGE
+        for i in np.flatnonzero(long):
+            out[i] = int.from_bytes(blake2b(self.data[starts[i] : ends[i]], digest_size=8).digest())
+        short = np.flatnonzero(~long)
+        if (np.diff(starts[short]) < 0).any():
+            short = short[np.argsort(starts[short], kind="stable")]
+        at, done = starts[short], 0
+        while done < len(short):
+            first = at[done]
+            until = int(np.searchsorted(at, first + PIECE_BYTES))
+            some = short[done:until]
+            data = self.data[first : first + PIECE_BYTES + LONG_RANGE].astype(np.uint64)
+            prefix = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=prefix[1:])
+            begin, size = starts[some] - first, ends[some] - starts[some]
+            out[some] = mixed((prefix[begin + size] - prefix[begin]) * inverses[begin] + size.astype(np.uint64))
+            done = until
+        return out
 
 
 def owners(first: np.ndarray) -> np.ndarray:
