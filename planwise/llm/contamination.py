@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planwise.llm.checkpoints import written
+from planwise.llm.text_arrays import free_name
 
 #: Words in a shingle.
 WIDTH = 5
@@ -146,5 +147,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs`, with all columns, whose text contains no item of `benchmark`."""
-    found = contaminated(docs, benchmark).select(F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(found, F.xxhash64("text") == F.col("_hash"), "left_anti")
+    name = free_name(docs, "_hash")
+    found = contaminated(docs, benchmark).select(F.col("text_hash").alias(name)).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col(name), "left_anti")

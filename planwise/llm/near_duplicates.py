@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from planwise.llm.checkpoints import saved, written
 from planwise.llm.components import connected_components
 from planwise.llm.shingles import hashes_of, owners_of, similarities, weighted_shingles
-from planwise.llm.text_arrays import blocks, mixed, with_text_columns
+from planwise.llm.text_arrays import blocks, free_name, mixed, with_text_columns
 
 #: Documents at least this similar are near duplicates.
 SIMILARITY = 0.8
@@ -196,6 +196,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     It is a row with the smallest doc_id among the copies of one text of the class.
     """
-    leads = text_classes(docs).where("lead").select(F.col("digest").alias("_digest"), F.col("doc_id").alias("_id"))
+    same, first = free_name(docs, "_digest"), free_name(docs, "_id")
+    leads = text_classes(docs).where("lead").select(F.col("digest").alias(same), F.col("doc_id").alias(first))
     digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    return docs.join(leads, (digest == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_digest"]).select(docs.columns)
+    return docs.join(leads, (digest == F.col(same)) & F.col("doc_id").eqNullSafe(F.col(first))).dropDuplicates([same]).drop(same, first)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from planwise.llm.text_arrays import SEPARATORS, TextBlock, byte_class, owners, windows, with_text_columns
+from planwise.llm.text_arrays import SEPARATORS, TextBlock, byte_class, free_name, owners, windows, with_text_columns
 
 #: Most labelled documents that the rules are learned from.
 TRAINING_ROWS = 20_000
@@ -221,7 +221,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     rules = fit_rules(with_statistics(known, carry=["doc_id"]), labels)
-    name = "_statistics"
+    name = free_name(docs, "_statistics")
     measured = with_statistics(docs, name=name)
     s = F.col(name)
     return measured.where(~base_failure(s) & (rule_expression(rules, features(s)) == 0)).drop(name)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from planwise.llm.checkpoints import written
-from planwise.llm.text_arrays import TextBlock, blocks, byte_class, mixed, with_text_columns
+from planwise.llm.text_arrays import TextBlock, blocks, byte_class, free_name, mixed, with_text_columns
 
 #: Words that a chunk needs, besides two lines, so that chance repetitions stay.
 LEAST_WORDS = 10
@@ -169,9 +169,5 @@ def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> D
                 arrays[text_at] = texts
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts)], names=out.names)
 
-    return (
-        docs.withColumn("_key", _key(F.col("text")))
-        .join(lost.select(F.col("key").alias("_key"), F.col("passages").alias("_passages")), "_key", "left")
-        .select(*columns, "_passages")
-        .mapInArrow(cut, out)
-    )
+    key, passages = free_name(docs, "_key"), free_name(docs, "_passages")
+    return docs.withColumn(key, _key(F.col("text"))).join(lost.toDF(key, passages), key, "left").drop(key).mapInArrow(cut, out)

@@ -157,6 +157,14 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         yield first, len(sizes)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `rows` is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(
     rows: DataFrame,
     text: str,
