@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planwise.llm import byte_pairs, contamination, near_duplicates, quality_rules, repeated_lines
+from planwise.llm.text_arrays import free_name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,9 +23,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages that an earlier document has too; `n_chars` follows the text."""
-    left = repeated_lines.without_repeated_lines(docs, removed="_removed")
+    removed = free_name(docs, "_removed")
+    left = repeated_lines.without_repeated_lines(docs, removed=removed)
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        left = left.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return left.select(docs.columns)
 
 
