@@ -1,5 +1,6 @@
 """Planning jobs: each takes a Spark session and the folder holding the planning sources and returns
-the job's result as a DataFrame (lazy; nothing is collected).
+the job's result as a DataFrame. Building a job resolves the current period; jobs that learn from the data or
+write steps to the checkpoint folder say so.
 
 The as-of date stands for "today" and is always a parameter; the wall clock is never read.
 """
@@ -658,7 +659,7 @@ def site_supply_balance(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def open_order_finish_forecast(spark, source_dir) -> DataFrame:
-    """When each open production order is expected to finish, learned from finished orders."""
+    """When each open production order is expected to finish, learned from finished orders when the job is built."""
     orders = latest.current_production_orders(PlanningSources(spark, source_dir).production_orders())
     return order_finish.open_order_finish_forecast(orders)
 
