@@ -37,7 +37,7 @@ def ranked_running_total(df: DataFrame, value: str, tie: str) -> DataFrame:
     out = within.join(F.broadcast(offsets), "_b")
     return out.select(
         *df.columns,
-        (F.col("_n_before") + F.col("_rn")).cast("int").alias("rank"),
+        (F.col("_n_before") + F.col("_rn")).alias("rank"),
         (F.col("_s_before") + F.col("_run")).alias("running_value"),
         "total_value",
     )

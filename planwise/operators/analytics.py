@@ -446,6 +446,39 @@ def plan_vs_actual_sales_variance(plan_pivot: DataFrame, actual_pivot: DataFrame
     )
 
 
+def price_volume_mix(actual_pivot: DataFrame, master: DataFrame, calendar: FiscalCalendar, cur: CurrentPeriod) -> DataFrame:
+    """Net sales of the last twelve closed periods against the twelve before, per product category.
+
+    For materials sold in both years, the change comes from their prices, from the total volume at the old
+    average price, and from the mix: volume that moved to dearer or cheaper materials. What other materials
+    gained or lost is the effect of the assortment. The four add up to the whole change, but for rounding.
+    """
+    years = calendar.periods_back(cur).filter("back <= 24").withColumn("now", F.col("back") <= 12)
+    rows = actual_pivot.join(F.broadcast(years), ["fiscal_year", "fiscal_period"])
+    sums = [F.sum(F.when(F.col("now") == now, F.col(c)).otherwise(0)).alias(f"{c}_{int(now)}") for c in ("units", "sales") for now in (False, True)]
+    levels = master.select(trim_id("material").alias("material_id"), "product_hierarchy_level_1")
+    per = rows.groupBy("material_id").agg(*sums).na.fill(0).join(levels, "material_id", "left")
+    both = (F.col("units_0") > 0) & (F.col("units_1") > 0)
+    u0, u1, s0, s1 = (F.when(both, F.col(c)).otherwise(0).cast("double") for c in ("units_0", "units_1", "sales_0", "sales_1"))
+    at_old_price = F.when(both, u1 * s0 / u0).otherwise(0.0)
+    out = per.groupBy("product_hierarchy_level_1").agg(
+        F.sum("sales_0").alias("sales_before"),
+        F.sum("sales_1").alias("sales_now"),
+        F.sum(s1 - at_old_price).alias("price"),
+        F.sum(at_old_price - s0).alias("volume_and_mix"),
+        F.coalesce(F.try_divide((F.sum(u1) - F.sum(u0)) * F.sum(s0), F.sum(u0)), F.lit(0.0)).alias("volume"),
+        F.sum(F.when(both, 0).otherwise(F.col("sales_1") - F.col("sales_0"))).cast("double").alias("assortment"),
+    )
+    effects = {"price": F.col("price"), "volume": F.col("volume"), "mix": F.col("volume_and_mix") - F.col("volume"), "assortment": F.col("assortment")}
+    return cur.guard(
+        conform(
+            out.withColumns({f"{k}_effect": F.round(v, 2) for k, v in effects.items()}),
+            "product_hierarchy_level_1 string, sales_before decimal(38,2), sales_now decimal(38,2), price_effect double, "
+            "volume_effect double, mix_effect double, assortment_effect double",
+        )
+    )
+
+
 def monthly_actual_units(actual_pivot: DataFrame) -> DataFrame:
     """Actual units per (material, year, month), non-NULL materials and units only."""
     return (

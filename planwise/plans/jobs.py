@@ -542,6 +542,12 @@ def plan_vs_actual_sales_variance(spark, source_dir, as_of=DEFAULT_AS_OF) -> Dat
     return ana.plan_vs_actual_sales_variance(c.plan_pivot(), c.actual_pivot(), c.cur)
 
 
+def price_volume_mix(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Why net sales changed over a year: price, volume, mix and assortment, per product category."""
+    c = _ctx(spark, source_dir, as_of)
+    return ana.price_volume_mix(c.actual_pivot(), c.src.material_master(), c.calendar, c.cur)
+
+
 def seasonality_index(spark, source_dir) -> DataFrame:
     """Seasonality index of actual units per material and calendar month."""
     src = PlanningSources(spark, source_dir)

@@ -15,7 +15,7 @@ from functools import reduce
 import pandas as pd
 from pyarrow.fs import FileSystem
 from pyarrow.parquet import ParquetFile
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -154,8 +154,8 @@ def _offending(source: str, check: str, rows: DataFrame, copies=None, columns=No
 def quality_checks(spark: SparkSession, source_dir: str) -> tuple[list[tuple[str, str]], DataFrame]:
     """The fixed list of (source, check) pairs and the offending rows of all of them.
 
-    Repeated rows and duplicate prices are found with grouped counts: one quarantine row per group of
-    copies, carrying how many extra copies it stands for, so a heavily repeated row is never expanded.
+    Repeated rows and duplicate prices are found with grouped counts: one quarantine row per distinct
+    row, carrying how many extra copies it stands for, so a heavily repeated row is never expanded.
     """
     src = PlanningSources(spark, source_dir)
     cal = FiscalCalendar(src.calendar())
@@ -185,12 +185,10 @@ def quality_checks(spark: SparkSession, source_dir: str) -> tuple[list[tuple[str
                 ids.filter(F.col("_id").isNotNull()).join(known, F.col("_id") == F.col("_known"), "left_anti").drop("_id"),
             )
     prices = src.raw("unit_prices")
-    dup = (
-        prices.groupBy(trim_id("material").alias("material"), F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-    )
-    add("unit_prices", "price_duplicate", dup, F.col("_n") - 1, ["material", "year", "month"])
+    month = Window.partitionBy(trim_id("material"), F.year("date"), F.month("date")).orderBy(*prices.columns)
+    beyond_first = F.col("_n") - (F.row_number().over(month) == 1).cast("int")
+    same = prices.groupBy(*prices.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_extra", beyond_first)
+    add("unit_prices", "price_duplicate", same.filter(F.col("_extra") > 0), F.col("_extra"), prices.columns)
     orders = src.raw("production_orders")
     add("production_orders", "finish_before_start", orders.filter(F.col("act_finish_date") < F.col("bsc_start")))
     for name in COMMERCIAL:
@@ -209,7 +207,7 @@ def validate_planning_sources(spark: SparkSession, source_dir: str, root: str |
     store = TableStore(spark, root)
     pairs, offending = quality_checks(spark, source_dir)
     store.write("quarantine", offending, run_id, partition_by=["source", "check"])
-    counts = store.read("quarantine").groupBy("source", "check").agg(F.sum("copies").alias("violations"))
+    counts = store.read_run("quarantine", run_id).groupBy("source", "check").agg(F.sum("copies").alias("violations"))
     listing = spark.createDataFrame(pairs, "source string, check string").distinct()
     return listing.join(counts, ["source", "check"], "left").select(
         "source", "check", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")

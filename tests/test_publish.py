@@ -1,8 +1,10 @@
 """Jobs that write tables: schema checks, quarantine counts, restart and rerun semantics."""
 
 import datetime as dt
+import json
 import os
 import tempfile
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
@@ -142,3 +144,19 @@ def test_history_rerun_of_one_month_replaces_only_that_month(spark, sf0001):
     counts = {r[0]: r[1] for r in both.groupBy("as_of").count().collect()}
     again = publish.projection_snapshot_history(spark, sf0001, [dt.date(2025, 6, 15)], root=root)
     assert {r[0]: r[1] for r in again.groupBy("as_of").count().collect()} == counts
+
+
+def test_quarantine_holds_each_extra_price_with_its_date(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    counts = {(r.source, r.check): r.violations for r in publish.validate_planning_sources(spark, odd, str(tmp_path), "first").collect()}
+    held = TableStore(spark, str(tmp_path)).read_run("quarantine", "first").filter("check = 'price_duplicate'").collect()
+    prices = Counter()
+    for r in spark.read.parquet(f"{odd}/unit_prices.parquet").collect():
+        prices[r.material.rstrip(" "), r.date.year, r.date.month] += 1
+    extra = {k: n - 1 for k, n in prices.items() if n > 1}
+    found = Counter()
+    for r in held:
+        row = json.loads(r.row)
+        year, month, _ = map(int, row["date"].split("-"))
+        found[row["material"].rstrip(" "), year, month] += r.copies
+    assert found == extra and sum(extra.values()) == counts["unit_prices", "price_duplicate"] > 0
