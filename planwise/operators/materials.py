@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planwise.functions.columns import conform
+from planwise.functions.linked import linked_groups
 from planwise.sources.tables import trim_id
 
 DIM_MATERIAL_COLUMNS = [
@@ -98,3 +100,19 @@ def orphan_material_report(master: DataFrame, sources: dict[str, DataFrame]) ->
     ]
     counted = reduce(DataFrame.unionByName, parts)
     return counted.join(known, "material_id", "left_anti").select("source", "material_id", "rows")
+
+
+def material_families(plan: DataFrame) -> DataFrame:
+    """Each planned material's family: the materials that share second-site ids with it, also through others.
+
+    A family is named by its smallest material id. Materials without a second-site id stand alone.
+    """
+    pairs = plan.select("material_id", F.rtrim("pil_material_id").alias("pil")).filter("material_id is not null").distinct().checkpoint()
+    first = pairs.filter("pil is not null").groupBy("pil").agg(F.min("material_id").alias("a"))
+    groups = linked_groups(pairs.join(first, "pil").select("a", F.col("material_id").alias("b")))
+    placed = pairs.join(groups.toDF("material_id", "root"), "material_id", "left").withColumn("family_id", F.coalesce("root", "material_id"))
+    sizes = placed.groupBy("family_id").agg(F.count_distinct("material_id").alias("materials"), F.count_distinct("pil").alias("pil_ids"))
+    return conform(
+        placed.select("material_id", "family_id").distinct().join(sizes, "family_id"),
+        "material_id string, family_id string, materials bigint, pil_ids bigint",
+    )

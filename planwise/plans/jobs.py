@@ -384,6 +384,11 @@ def dim_material(spark, source_dir, as_of=DEFAULT_AS_OF, first_year=FIRST_YEAR)
     return mat.dim_material(c.src.material_master(), c.produced_materials())
 
 
+def material_families(spark, source_dir) -> DataFrame:
+    """Materials that stand for one product, by the second-site ids they share."""
+    return mat.material_families(PlanningSources(spark, source_dir).production_plan())
+
+
 def dim_material_by_source(spark, source_dir) -> DataFrame:
     """Material dimension split per planning source."""
     src = PlanningSources(spark, source_dir)
