@@ -1,10 +1,13 @@
 """Removes passages of several lines that repeat across documents.
 
 A line ends at a line break or after a punctuation mark, since the same passage is often wrapped in
-another way. At every line a chunk begins, with as many lines as it needs to be looked for. Chunks overlap,
-so a passage that has room for one is found wherever it stands. Chunks that several documents have are
-found by their hashes. What is removed is decided by bytes: a document's chunk has to equal that of the
-document which keeps it, and the lines after it go as well as far as they are equal.
+another way. A hash that rolls over the hashes of lines tells where chunks begin: at a line whose chunk has
+a smaller hash than that of the line before or after. So boundaries depend on the nearby lines alone, and
+two documents with a common passage cut it alike, wherever it stands, once it has room for two chunks.
+
+Chunks that several documents have are found by their hashes. What is removed is decided by bytes: a
+document's chunk has to equal that of the document which keeps it, and the lines around it go as well as
+far as they are equal. A document never loses lines of a chunk that it keeps for others.
 """
 
 from __future__ import annotations
@@ -48,17 +51,31 @@ class Lines:
         #: The line after each line's chunk, and whether the text has enough lines for the chunk.
         self.until = np.minimum(until, last)
         self.whole = until <= last
+        flat = data.copy()
+        flat[self.next[self.ends < self.next] - 1] = 10
+        #: The texts with a line break after each line, whatever ended it.
+        self.flat = flat.tobytes()
 
     def hashes(self) -> np.ndarray:
-        """A hash of the chunk that begins at each line; 0 where the text ends too soon."""
+        """A hash of each chunk, at the line where it begins; 0 at lines where none does."""
         n = len(self.starts)
         powers, inverse = (np.cumprod(np.append(np.uint64(1), np.full(n, f, np.uint64)), dtype=np.uint64) for f in (_FACTOR, _INVERSE))
         total = np.append(np.uint64(0), np.cumsum(self.block.hashes(self.starts, self.ends) * powers[:n], dtype=np.uint64))
-        return np.where(self.whole, mixed((total[self.until] - total[:-1]) * inverse[:n]), np.uint64(0)).astype(np.int64)
-
-    def content(self, start: int, end: int) -> list[bytes]:
-        """The lines from `start` to before `end`, without what ends them."""
-        return [self.block.data[a:b].tobytes() for a, b in zip(self.starts[start:end], self.ends[start:end], strict=True)]
+        rolled = mixed((total[self.until] - total[:-1]) * inverse[:n])
+        # Neighbours in the same text that could begin a chunk too; a line without any begins one.
+        inner = np.ones(n + 1, bool)
+        inner[self.first] = False
+        pair = inner[1:-1] & self.whole[:-1] & self.whole[1:]
+        alone, least = np.ones(n, bool), np.zeros(n, bool)
+        alone[:-1] &= ~pair
+        alone[1:] &= ~pair
+        least[:-1] |= pair & (rolled[:-1] <= rolled[1:])
+        least[1:] |= pair & (rolled[1:] <= rolled[:-1])
+        return np.where(self.whole & (alone | least), rolled, np.uint64(0)).astype(np.int64)
+
+    def content(self, start: int, end: int) -> bytes:
+        """The lines from `start` to before `end`, with line breaks between them."""
+        return self.flat[self.starts[start] : self.ends[end - 1]] if start < end else b""
 
 
 def chunk_hashes(texts: pa.Array) -> list[pa.Array]:
@@ -79,39 +96,60 @@ _HASHES = T.StructType([T.StructField("chunks", T.ArrayType(T.LongType()))])
 
 
 def _kept_passages(texts: pa.Array, wanted: list[list[int]]) -> list[list[tuple]]:
-    """For each text the wanted chunks: hash, their lines, and those that the next line's chunk adds."""
+    """For each text the wanted chunks: hash, the line before, their lines, and the lines after.
+
+    Around a chunk stand as many lines as a common passage can have there without another chunk.
+    """
     lines = Lines(texts)
-    hashes = lines.hashes().tolist()
+    hashes = lines.hashes()
+    begins = np.flatnonzero(hashes)
+    cuts = np.searchsorted(begins, lines.first)
     out = []
     for k, some in enumerate(wanted):
-        left, found = set(some), []
-        for c in range(lines.first[k], lines.first[k + 1]):
-            if hashes[c] in left:
-                left.remove(hashes[c])
+        left, found, last = set(some), [], lines.first[k + 1] - 1
+        here = begins[cuts[k] : cuts[k + 1]]
+        for c, h in zip(here.tolist(), hashes[here].tolist(), strict=True):
+            if h in left:
+                left.remove(h)
                 end = lines.until[c]
-                found.append((hashes[c], *map(b"\n".join, (lines.content(c, end), lines.content(end, lines.until[c + 1])))))
+                before = lines.content(c - 1, c) if c > lines.first[k] and not hashes[c - 1] else b""
+                after = lines.content(end, lines.until[min(c + (1 if hashes[c + 1] else 2), last)])
+                found.append((h, before, lines.content(c, end), after))
         out.append(found)
     return out
 
 
-def _without(lines: Lines, hashes: list[int], k: int, passages: dict[int, tuple[bytes, bytes]]) -> tuple[bytes, int]:
-    """Text number k without the passages that equal the given ones, and how many lines went."""
+def _without(lines: Lines, hashes: np.ndarray, k: int, passages: dict[int, tuple]) -> tuple[bytes, int]:
+    """Text number k without the passages that equal the given ones, and how many lines went.
+
+    A passage of None is one that this text keeps for others.
+    """
     top, end = int(lines.first[k]), int(lines.first[k + 1])
-    gone = np.zeros(end - top, bool)
-    for c in range(top, end):
-        passage = passages.get(hashes[c])
+    gone, kept = np.zeros(end - top, bool), np.zeros(end - top, bool)
+    begins = np.flatnonzero(hashes[top:end]) + top
+    for c, h in zip(begins.tolist(), hashes[begins].tolist(), strict=True):
+        if h not in passages:
+            continue
+        before, inside, after = passages[h]
         at = int(lines.until[c])
-        if passage is None or b"\n".join(lines.content(c, at)) != passage[0]:
+        if inside is None:
+            kept[c - top : at - top] = True
+            continue
+        if lines.content(c, at) != inside:
             continue
         gone[c - top : at - top] = True
-        for line in passage[1].split(b"\n"):
-            if at >= end or not line or lines.content(at, at + 1)[0] != line:
+        if before and c > top and lines.content(c - 1, c) == before:
+            gone[c - 1 - top] = True
+        for line in after.split(b"\n"):
+            if at >= end or not line or lines.content(at, at + 1) != line:
                 break
             gone[at - top] = True
             at += 1
-    kept = np.flatnonzero(~gone) + top
-    data = lines.block.data
-    return b"".join(data[a:b].tobytes() for a, b in zip(lines.starts[kept], lines.next[kept], strict=True)), int(gone.sum())
+    gone &= ~kept
+    # Runs of lines that stay, each copied at once.
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]))) + top
+    data, until = lines.block.data, np.append(lines.starts, len(lines.block.data))
+    return b"".join(data[until[a] : until[b]].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True)), int(gone.sum())
 
 
 def _key(text: Column) -> Column:
@@ -122,8 +160,9 @@ def _key(text: Column) -> Column:
 def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> DataFrame:
     """`docs` (doc_id, text and any others) without passages that another document has too.
 
-    A passage stays in the document with the smallest doc_id and goes from all others; repetitions
-    inside one document stay. Rows that repeat an id count as one document. `removed` is the number of
+    A chunk of lines stays whole in the document with the smallest doc_id and goes from all others;
+    repetitions inside one document stay. Of a long passage that several documents have in part, the
+    chunks may stay in different ones. Rows that repeat an id count as one document. `removed` is the number of
     lines that went; a column of that name is replaced. Null texts stay null, and a text may become empty.
     """
     columns = [c for c in docs.columns if c != removed]
@@ -140,15 +179,16 @@ def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> D
             for a, b in blocks(batch.column(0)):
                 part = batch.slice(a, b - a)
                 found = [p for some in _kept_passages(part.column(0), part.column(1).to_pylist()) for p in some]
-                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], t) for k, t in enumerate([pa.int64(), *[pa.binary()] * 2])], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], t) for k, t in enumerate([pa.int64(), *[pa.binary()] * 3])], names=names)
 
-    names = ["chunk", "inside", "after"]
+    names = ["chunk", "before", "inside", "after"]
     keepers = repeated.groupBy(F.col("keeper").alias("key")).agg(F.collect_list("chunk").alias("wanted"))
     passages = (
-        keyed.join(keepers, "key").select("text", "wanted").mapInArrow(keep, "chunk bigint, inside binary, after binary").dropDuplicates(["chunk"])
+        keyed.join(keepers, "key").select("text", "wanted").mapInArrow(keep, "chunk bigint, before binary, inside binary, after binary").dropDuplicates(["chunk"])
     )
     losers = chunks.join(repeated, "chunk").where("key != keeper").select("key", "chunk")
-    lost = losers.join(written(passages), "chunk").groupBy("key").agg(F.collect_list(F.struct(*names)).alias("passages"))
+    lost = losers.join(written(passages), "chunk").unionByName(repeated.select(F.col("keeper").alias("key"), "chunk"), allowMissingColumns=True)
+    lost = lost.groupBy("key").agg(F.collect_list(F.struct(*names)).alias("passages"), F.count("inside").alias("n")).where("n > 0").drop("n")
 
     text_at, out = columns.index("text"), T.StructType([*docs.schema, T.StructField(removed, T.LongType())])
 
@@ -160,9 +200,9 @@ def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> D
                 hit = np.flatnonzero(part.column(len(columns)).is_valid().to_numpy(zero_copy_only=False) & texts.is_valid().to_numpy(zero_copy_only=False))
                 if len(hit):
                     lines = Lines(texts.take(pa.array(hit)))
-                    hashes, changed = lines.hashes().tolist(), texts.to_pylist()
+                    hashes, changed = lines.hashes(), texts.to_pylist()
                     for k, (row, some) in enumerate(zip(hit, part.column(len(columns)).take(pa.array(hit)).to_pylist(), strict=True)):
-                        text, counts[row] = _without(lines, hashes, k, {p["chunk"]: (p["inside"], p["after"]) for p in some})
+                        text, counts[row] = _without(lines, hashes, k, {p["chunk"]: (p["before"], p["inside"], p["after"]) for p in some})
                         changed[row] = text.decode()
                     texts = pa.array(changed, texts.type)
                 arrays = part.columns[: len(columns)]

@@ -98,6 +98,35 @@ def test_short_passages_are_found_wherever_they_stand(documents):
         assert middle in " ".join(WORD.findall(got[k])) and middle not in " ".join(WORD.findall(got[k + 100]))
 
 
+def test_chunks_stay_whole_in_the_document_that_keeps_them(documents):
+    a, b, c = (prose(7000 + k, 60).replace("\n", " ") + "\n" for k in range(3))
+    texts = {1: b + c, 2: a + b + c, 3: a + b, 4: prose(7010, 60) + "\n" + c}
+    got = {r["doc_id"]: r["text"] for r in repeated_lines.without_repeated_lines(documents(texts.items())).collect()}
+    assert got[1] == texts[1] and got[2].startswith(a) and got[3] == ""
+
+    def chunks(text):
+        lines = repeated_lines.Lines(pa.array([text]))
+        return {lines.content(k, lines.until[k]) for k in np.flatnonzero(lines.hashes())}
+
+    left = [repeated_lines.Lines(pa.array([t])).flat for t in got.values()]
+    met = collections.Counter(chunk for t in texts.values() for chunk in chunks(t))
+    repeated = [chunk for chunk, n in met.items() if n > 1]
+    assert len(repeated) > 10 and all(any(chunk in text for text in left) for chunk in repeated)
+
+
+def test_common_passages_are_cut_alike():
+    shared = prose(7100, 80)
+    texts = [f"{prose(7200 + k, 20 + k)}\n{shared}\n{prose(7300 + k, 30)}" for k in range(30)]
+    inside = repeated_lines.Lines(pa.array([shared])).flat
+    found = []
+    for text in texts:
+        lines = repeated_lines.Lines(pa.array([text]))
+        found.append({c for c in (lines.content(k, lines.until[k]) for k in np.flatnonzero(lines.hashes())) if c in inside})
+    common = set.intersection(*found)
+    # only chunks at the two edges may depend on what stands around the passage
+    assert len(common) >= 4 and all(len(f - common) <= 2 for f in found)
+
+
 def test_leaks_are_those_of_all_windows(spark, documents):
     items = [(k, prose(500 + k, 14 + 5 * k)) for k in range(8)] + [(8, None), (9, "three short words")]
     rows = [(k, f"{prose(600 + k, 30 + k)} {t.upper() if k % 2 else t} {prose(700 + k, 40)}") for k, t in items[:8]]
