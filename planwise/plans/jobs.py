@@ -19,6 +19,7 @@ from planwise.operators import analytics as ana
 from planwise.operators import approximate as approx
 from planwise.operators import backtest
 from planwise.operators import calendar as cal
+from planwise.operators import capacity, consensus
 from planwise.operators import demand
 from planwise.operators import inventory as inv
 from planwise.operators import lateness, latest, level_shifts
@@ -640,6 +641,22 @@ def replenishment_proposals(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame
     return risk.replenishment_proposals(c.outlook(), c.stock_coverage(), c.lead_time(), c.cur)
 
 
+def capacity_levelled_plan(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The proposals fitted into what each production line can make, with what can't be made in time."""
+    c = _ctx(spark, source_dir, as_of)
+    proposals = risk.replenishment_proposals(c.outlook(), c.stock_coverage(), c.lead_time(), c.cur)
+    open_orders = prod.forecast_shifted_v2(c.orders_latest(), c.lead_time(), c.calendar)
+    orders = latest.current_production_orders(c.src.production_orders())
+    return capacity.capacity_levelled_plan(proposals, orders, open_orders, c.src.material_master(), c.calendar, c.cur)
+
+
+def consensus_demand_forecast(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Demand forecast, commercial forecast and commercial plan merged into one forecast that adds up."""
+    c = _ctx(spark, source_dir, as_of)
+    scenario = sales.latest_scenario_forecast(c.src.commercial_forecast(), c.calendar)
+    return consensus.consensus_demand_forecast(c.orders_forecast(), scenario, c.plan_pivot(), c.src.material_master(), c.cur)
+
+
 def release_stability_index(spark, source_dir) -> DataFrame:
     """How much each material's forecast of one period moved over the releases."""
     return risk.release_stability_index(forecast_release_waterfall(spark, source_dir))
