@@ -47,3 +47,28 @@ def order_lateness(orders: DataFrame, lead_times: DataFrame) -> DataFrame:
         rows.withColumn("due_date", due).withColumn("days_late", late),
         "order_id bigint, material_id string, bsc_start date, act_finish_date date, planned_delivery_time int, due_date date, days_late int",
     )
+
+
+#: Days after the due date in which the extract that reports a finish may still arrive.
+REPORT_DAYS = 7
+
+
+def overdue_orders(states: DataFrame, lead_time: DataFrame) -> DataFrame:
+    """One row per order that was ever overdue, as it stood on the first such day.
+
+    `states` holds each order's state per extract. A state lasts until the order's next one, or else until
+    the last extract of all, so an order also becomes overdue when extracts stop naming it. It is overdue
+    from REPORT_DAYS after its due date (start plus lead time in calendar days) while no finish is known.
+    """
+    until = F.lead("doc_date").over(Window.partitionBy("order_id").orderBy("doc_date"))
+    last = states.agg(F.max("doc_date")).scalar()
+    rows = states.withColumn("until", F.coalesce(until, F.date_add(last, 1))).filter("bsc_start is not null and act_finish_date is null")
+    rows = rows.join(lead_time.select("material_id", "planned_delivery_time"), "material_id", "left")
+    rows = rows.withColumn("due_date", F.date_add("bsc_start", scaled_lead_days("planned_delivery_time")))
+    rows = rows.withColumn("alert_date", F.greatest("doc_date", F.date_add("due_date", REPORT_DAYS))).filter("alert_date < until")
+    columns = ["material_id", "bsc_start", "due_date", "alert_date", "order_quantity"]
+    first = rows.groupBy("order_id").agg(F.min_by(F.struct(*columns), "alert_date").alias("first"))
+    return conform(
+        first.select("order_id", "first.*"),
+        "order_id bigint, material_id string, bsc_start date, due_date date, alert_date date, order_quantity decimal(18,3)",
+    )

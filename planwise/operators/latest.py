@@ -132,15 +132,18 @@ def production_order_history(states: DataFrame) -> DataFrame:
     )
 
 
+# What tells which of an order's rows is the current one: the newest extract, then the values themselves.
+ORDER_VERSION = ["doc_date", "loaded_at", "file_name"]
+ORDER_ROW = [*ORDER_VERSION, "material_id", "bsc_start", "act_finish_date", "order_quantity", "del_quantity"]
+
+
 def current_production_orders(orders: DataFrame) -> DataFrame:
     """One current record per order: the row with the greatest (doc_date, loaded_at, file_name).
 
     Full-row ties (repeated rows) are broken on the remaining columns so the choice is
     deterministic; merging extracts one by one under the same order gives the same table.
     """
-    order_key = ["doc_date", "loaded_at", "file_name", "material_id", "bsc_start", "act_finish_date",
-                 "order_quantity", "del_quantity"]
-    best = orders.groupBy("order_id").agg(F.max(F.struct(*order_key)).alias("best"))
+    best = orders.groupBy("order_id").agg(F.max(F.struct(*ORDER_ROW)).alias("best"))
     return best.select(
         "order_id",
         F.col("best.material_id").alias("material_id"),

@@ -86,6 +86,24 @@ class TableStore:
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return rows
 
+    def write_parts(self, table: str, df: DataFrame, run_id: str, part: str) -> None:
+        """Write new versions of the parts of `table` that `df` (with at least one row) holds, named by its integer column `part`.
+
+        All other parts keep their files. Nothing is listed, so nothing changes, until all parts are written.
+        """
+        path = f"{self.root}/{table}/run={run_id}-{uuid.uuid4().hex[:6]}"
+        df.write.mode("errorifexists").partitionBy(part).parquet(path)
+        entries = self.spark.read.parquet(path).groupBy(F.col(part).cast("string").alias("part_key")).agg(F.count(F.lit(1)).alias("row_count"))
+        listed = entries.select(
+            F.lit(table).alias("table_name"),
+            "part_key",
+            F.lit(run_id).alias("run_id"),
+            F.concat(F.lit(f"{path}/{part}="), "part_key").alias("path"),
+            "row_count",
+            F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).alias("written_at"),
+        )
+        listed.coalesce(1).write.mode("append").parquet(self.manifest_path)
+
     def current_paths(self, table: str) -> dict[str, str]:
         """Newest listed folder per key of a table."""
         latest: dict[str, str] = {}

@@ -1,4 +1,5 @@
-"""Streaming planning jobs: current order records, the period demand forecast and batch expiry alerts.
+"""Streaming planning jobs: current order records, the period demand forecast, and alerts for overdue orders
+and expiring batches.
 
 Each job takes a streaming DataFrame of raw source rows (any arrival order, late rows included) and a
 state folder, starts the stream and returns the StreamingQuery; a companion function reads the
@@ -15,11 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planwise.functions.columns import months_crossed
 from planwise.operators.calendar import FiscalCalendar
+from planwise.operators.lateness import overdue_orders
+from planwise.operators.latest import ORDER_STATE as STATE_COLUMNS
 from planwise.operators.sales import orders_forecast_from_weeks
 from planwise.sources.tables import trim_id
 from planwise.streaming.state import KeyedTable, current_state, start_keyed_state
 
 ORDER_STATE = KeyedTable("production_orders", ("order_id",))
+EXTRACT_STATE = KeyedTable("order_states", ("order_id", "doc_date"))
 FORECAST_STATE = KeyedTable("forecast_weeks", ("material_id", "ForecastWeek", "ForecastYear"))
 # A batch's alert belongs to its earliest alerting snapshot.
 ALERT_STATE = KeyedTable("batch_alerts", ("material_id", "batch"), prefer="-unix_date(si_date)")
@@ -56,6 +60,22 @@ def current_orders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def start_overdue_alerts(orders: DataFrame, root: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep each order's state in each extract, from which :func:`current_overdue_alerts` tells who is overdue.
+
+    An alert depends on all extracts up to its day, so rows that arrive late can move or withdraw it."""
+    version = ["loaded_at", "file_name", *STATE_COLUMNS]
+    rows = orders.withColumns({"material_id": trim_id("material_id"), "loaded_at": F.col("loaded_at").cast("timestamp")})
+    best = rows.groupBy("order_id", "doc_date").agg(F.max(F.struct(*version)).alias("best"))
+    flat = best.select("order_id", "doc_date", *[F.col(f"best.{c}").alias(c) for c in version])
+    return start_keyed_state(flat, root, EXTRACT_STATE, trigger_once)
+
+
+def current_overdue_alerts(spark: SparkSession, root: str, lead_time: DataFrame) -> DataFrame:
+    """One alert per production order that passed its due date unfinished, by all extracts so far."""
+    return overdue_orders(current_state(spark, root, EXTRACT_STATE), lead_time)
+
+
 def start_forecast_state(releases: DataFrame, root: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep, per (material, week, year), the greatest value of the newest release seen so far."""
     rows = releases.filter(F.col("Material").isNotNull()).select(
