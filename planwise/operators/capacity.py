@@ -62,14 +62,15 @@ def capacity_levelled_plan(
 
     What the current period passes back can't be made in time. `orders` are current order records, whose
     past output tells a line's capacity; `open_orders` (units_forecast per material and period) take up
-    part of it. Materials without a known line share one.
+    part of it. Materials without a known line share one. Needs, and the sums of lines, go through the
+    checkpoint folder, as they are read more than once.
     """
     names = master.select(trim_id("material").alias("material_id"), "value_stream")
     ahead = F.broadcast(calendar.periods_ahead(cur).drop("first_day_of_period"))
     past = F.broadcast(calendar.periods_back(cur).filter(F.col("back") <= PERIODS_BACK))
     days = F.broadcast(calendar.day_periods().select(F.col("date").alias("act_finish_date"), *PERIOD))
     needs = proposals.groupBy("material_id", *PERIOD).agg(F.sum("proposed_qty").alias("need")).join(ahead, PERIOD)
-    needs = needs.join(names, "material_id", "left")
+    needs = needs.join(names, "material_id", "left").checkpoint()
     busy = open_orders.join(ahead, PERIOD).join(names, "material_id", "left")
     made = orders.filter("act_finish_date >= bsc_start").join(days, "act_finish_date").join(past, PERIOD)
     made = made.join(names, "material_id", "left").groupBy("value_stream", "back").agg(F.sum("del_quantity").alias("made"))
@@ -78,7 +79,7 @@ def capacity_levelled_plan(
         busy.groupBy("value_stream", "ahead").agg(F.sum("units_forecast").alias("busy")),
         made.groupBy("value_stream").agg(F.max("made").alias("capacity")).withColumn("ahead", F.lit(0)),
     ]
-    shares = passed_shares(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+    shares = passed_shares(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).checkpoint())
 
     arriving = shares.withColumnsRenamed({"value_stream": "line", "ahead": "made_in"})
     work = needs.join(arriving, F.col("value_stream").eqNullSafe(F.col("line")) & (F.col("ahead") == F.col("needed_in")))

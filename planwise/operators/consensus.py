@@ -44,11 +44,13 @@ def consensus_demand_forecast(
     """Reconciled units per period from the current one on, for each material with a forecast and its groups.
 
     Materials start from the demand forecast, level 2 from the commercial forecast and level 1 from the
-    commercial plan. Materials missing from the master form one group without names.
+    commercial plan. Materials missing from the master form one group without names. Each level goes through
+    the checkpoint folder, as both passes read it.
     """
     names = master.select(trim_id("material").alias("material_id"), LEVEL_1, LEVEL_2)
     ahead = forecast.filter((F.col("first_day_of_period") >= cur.first_day) & (F.col("forecast") > 0))
-    materials = ahead.groupBy("material_id", *PERIOD).agg(F.sum("forecast").alias("forecast")).join(names, "material_id", "left")
+    materials = ahead.groupBy("material_id", *PERIOD).agg(F.sum("forecast").alias("forecast"))
+    materials = materials.join(names, "material_id", "left").checkpoint()
     monthly = scenario.groupBy("material_id", F.col("year").alias("fiscal_year"), F.col("month").alias("fiscal_period"))
     planned = plan.groupBy("material_id", *PERIOD).agg(F.sum("units").alias("units")).join(names, "material_id", "left")
     expected = monthly.agg(F.sum("units").alias("units")).join(names, "material_id", "left")
@@ -56,9 +58,9 @@ def consensus_demand_forecast(
     # Up: between its own value and its members' sum, a group settles on a weighted harmonic mean.
     base, below = F.col("base").cast("double"), F.col("forecast").cast("double")
     level_2 = _groups(materials, expected, [LEVEL_1, LEVEL_2, *PERIOD], ["forecast"])
-    level_2 = level_2.withColumn("settled", 2 * base * below / (base + below))
+    level_2 = level_2.withColumn("settled", 2 * base * below / (base + below)).checkpoint()
     level_1 = _groups(level_2, planned, [LEVEL_1, *PERIOD], ["forecast", "settled"])
-    level_1 = level_1.withColumn("reconciled", 3 * base * F.col("settled") / (2 * base + F.col("settled")))
+    level_1 = level_1.withColumn("reconciled", 3 * base * F.col("settled") / (2 * base + F.col("settled"))).checkpoint()
 
     # Down: members share what their group settled on.
     share = (F.col("reconciled") / F.col("settled")).alias("share")
