@@ -22,6 +22,9 @@ PERIOD = ["fiscal_year", "fiscal_period"]
 FLOWS = "material_id string, ahead int, site string, available decimal(38,4), demand decimal(38,2), "
 MOVES = "transfer_in decimal(38,4), transfer_out decimal(38,4), closing_stock decimal(38,4), unmet decimal(38,4)"
 
+#: Rows that are held as Python objects before they are passed on.
+PART_ROWS = 5_000
+
 
 def site_opening_stock(stock: DataFrame, cur: CurrentPeriod) -> DataFrame:
     """Each site's greatest count on the material's latest day with any count, up to the current period's
@@ -65,10 +68,13 @@ def _balanced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     types = [pa.string(), pa.int32(), pa.string(), four, pa.decimal128(38, 2), *[four] * 4]
     names = [c.split()[0] for c in (FLOWS + MOVES).split(", ")]
     for batch in batches:
-        with localcontext(prec=38):
-            rows = [r for m, entries in zip(*(c.to_pylist() for c in batch.columns), strict=True) for r in _walk(m, entries)]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names=names)
+        rows = []
+        for k in range(len(batch)):
+            with localcontext(prec=38):
+                rows.extend(_walk(*(c[k].as_py() for c in batch.columns)))
+            if rows and (len(rows) >= PART_ROWS or k == len(batch) - 1):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names=names)
+                rows = []
 
 
 def site_supply_balance(

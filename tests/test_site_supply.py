@@ -5,9 +5,10 @@ import os
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
-from planwise.operators import production, sales
+from planwise.operators import production, sales, site_supply
 from planwise.operators.site_supply import share_out
 from planwise.plans import jobs
 
@@ -88,3 +89,13 @@ def test_transfers_keep_their_laws(spark, source):
 def test_shortages_are_met_in_the_order_of_sites():
     moves = share_out([Decimal(-5), Decimal(4), Decimal(-3), Decimal(2), Decimal(0)])
     assert moves == [(5, 0), (0, 4), (1, 0), (0, 2), (0, 0)]
+
+
+def test_many_materials_are_passed_on_in_parts():
+    entries = [{"ahead": k, "site": "PIL", "opening": Decimal(9), "supply": Decimal(0), "demand": Decimal(k)} for k in range(1, 31)]
+    batch = pa.RecordBatch.from_pylist([{"material_id": f"M{k}", "entries": entries} for k in range(1000)])
+    parts = list(site_supply._balanced([batch]))
+    assert max(map(len, parts)) < site_supply.PART_ROWS + len(entries)
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [r["material_id"] for r in rows] == [f"M{k}" for k in range(1000) for _ in entries]
+    assert [r["closing_stock"] for r in rows[:5]] == [8, 6, 3, 0, 0]
