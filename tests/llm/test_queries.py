@@ -10,11 +10,14 @@ import re
 import struct
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from texts import prose
 
 from planwise.llm import byte_pairs, language_model, queries
+from planwise.llm.text_arrays import TextBlock
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -121,6 +124,25 @@ def test_scores_do_not_depend_on_how_rows_are_split(spark):
     assert one == pytest.approx(many, rel=1e-9)
 
 
+def test_spelling_is_learned_from_every_training_word(spark):
+    """Words spread over several slices, next to a mixer that learns from all of them at once."""
+    pick = random.Random(5)
+    words = sorted({"".join(pick.choices("aeinorst", k=pick.randint(3, 9))) for _ in range(45_000)})
+    texts = [" ".join(words[k::50]) for k in range(50)] + [" ".join(words[::3])]
+    docs = spark.createDataFrame([(k, False, t) for k, t in enumerate(texts)], "doc_id long, held_out boolean, text string").repartition(5)
+    found = language_model._fit_mixer(language_model._vocabulary(language_model._slice_texts(docs), 6))
+    block = TextBlock(pa.array(words))
+    seen = np.where(np.arange(len(words)) % 3 == 0, 2, 1)
+    every = (block.data, block.offsets[:-1], block.offsets[1:], seen)
+    plain = language_model.ContextMixer.start(language_model.context_counts(*every))
+    for _ in range(language_model.PASSES):
+        plain.move(plain.slopes(*every))
+    plain.correct(plain.outcomes(*every))
+    assert len(words) > 30_000
+    assert np.allclose(found.weights, plain.weights, atol=1e-4) and np.allclose(found.odds, plain.odds)
+    assert np.allclose(found.log10_probability(*every[:3]), plain.log10_probability(*every[:3]), atol=1e-2)
+
+
 def test_held_out_documents_are_scored_by_quality(spark, corpus):
     folder, rows = corpus
     found = queries.quality_scores(spark, folder).collect()
