@@ -6,14 +6,15 @@ layout as the source folder). The refresh
 1. finds the materials the new rows can change: the materials of the new rows themselves, plus, for
    each catalog-wide selection (latest plan file of the PMN site, of each site and of each plan key,
    latest order extract, latest forecast cycle per month), the materials whose selected rows differ
-   between the old and the combined sources (``exceptAll`` both ways, so repeated rows count);
+   between the old and the combined sources (repeated rows count);
 2. writes that material list once to the table store, so every view and a restarted run use the same
    list and its lineage is cut;
 3. recomputes each view over the combined sources narrowed to those materials (semi-joins, nothing
    collected), and merges it per material into the published version: published rows of other
    materials are kept as they are, rows of the listed materials are replaced;
 4. publishes the merged view as a new version and records, per view, how many materials' rows
-   changed and the row count.
+   changed and the row count. Each view is computed once: the comparison and the views after it read
+   the version just written.
 
 Every view's rows for one material depend only on that material's source rows and on the
 catalog-wide selections, so the merged view equals a full recomputation. A change to the fiscal
@@ -43,10 +44,16 @@ from planwise.sources.tables import MATERIAL_COLUMNS, PlanningSources, keep_mate
 SUMMARY_COLUMNS = "view_name string, materials_recomputed bigint, row_count bigint"
 
 
+def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows that one side has more often than the other, found in one grouping of both."""
+    sides = before.withColumn("_surplus", F.lit(1)).unionByName(after.withColumn("_surplus", F.lit(-1)))
+    return sides.groupBy(*before.columns).agg(F.sum("_surplus").alias("_surplus")).filter("_surplus != 0").drop("_surplus")
+
+
 def _both_ways(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
     """Material ids (from `columns`) of rows in one selection and not the other, copies counted."""
-    diff = before.exceptAll(after).unionByName(after.exceptAll(before))
-    return reduce(DataFrame.unionByName, [diff.select(trim_id(c).alias("material_id")) for c in columns])
+    ids = F.explode(F.array(*[trim_id(c) for c in columns])).alias("material_id")
+    return _differing(before, after).select(ids)
 
 
 def changed_materials(
@@ -127,7 +134,8 @@ def refresh_published_views(
             continue
         column = jobs.VIEW_MATERIAL_COLUMNS.get(view, "material_id")
         published = store.read(view)
-        fresh = build(ctx).withColumn("as_of", F.lit(as_of)).select(*published.columns)
+        computed = build(ctx)
+        fresh = computed.withColumn("as_of", F.lit(as_of)).select(*published.columns)
         if listed is None:
             before, after, kept = published, fresh, None
         else:
@@ -140,9 +148,10 @@ def refresh_published_views(
         merged = after if kept is None else kept.unionByName(after)
         parts = ["fiscal_year"] if "fiscal_year" in published.columns else None
         rows = store.write(view, merged, run_id, partition_by=parts)
-        changed = before.exceptAll(after).unionByName(after.exceptAll(before)).agg(
-            F.count_distinct(column).alias("materials_recomputed")
-        )
+        written = spark.read.parquet(_newest_path(store, view, run_id))
+        after = written if listed is None else keep_materials(written, listed, column)
+        ctx.published[view] = after.select(*[F.col(n).cast(t).alias(n) for n, t in computed.dtypes])
+        changed = _differing(before, after.select(*before.columns)).agg(F.count_distinct(column).alias("materials_recomputed"))
         summary = changed.select(
             F.lit(view).alias("view_name"), "materials_recomputed", F.lit(rows).cast("bigint").alias("row_count")
         )

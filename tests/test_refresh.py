@@ -104,6 +104,16 @@ def test_new_order_extract_alone_renames_the_newest_file_everywhere(spark, sf000
     _assert_equal_to_full(spark, sf0001, changes, root)
 
 
+def test_later_views_read_the_refreshed_ones(spark, sf0001, monkeypatch):
+    changes, _ = _few_material_changes(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-")
+    publish.publish_planning_views(spark, sf0001, root=root)
+    computed, fact_sales = [], jobs.sales.fact_sales
+    monkeypatch.setattr(jobs.sales, "fact_sales", lambda *args: computed.append(1) or fact_sales(*args))
+    refresh.refresh_published_views(spark, sf0001, changes, root)
+    assert len(computed) == 1
+
+
 def test_stopped_refresh_resumes_to_the_same_tables(spark, sf0001, monkeypatch):
     changes, _ = _few_material_changes(spark, sf0001)
     whole = tempfile.mkdtemp(prefix="run-")
