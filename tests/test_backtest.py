@@ -40,3 +40,8 @@ def test_only_what_was_known_counts(spark, data_root, tmp_path):
             expected.add((AS_OF, material, year, period, ahead, plan, forecast, counted, plan - counted, forecast - counted))
     found = jobs.projection_backtest(spark, source, [AS_OF]).collect()
     assert set(map(tuple, found)) == expected and len(found) == len(expected) > 0
+
+
+def test_forecast_releases_are_dealt_out_once(spark, data_root, capsys):
+    jobs.orders_forecast(spark, os.path.join(data_root, "sf0.001")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(material_id") == 1
