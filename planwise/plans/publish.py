@@ -235,6 +235,15 @@ PUBLISHED_VIEWS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def write_selections(context: jobs.PlanningContext, store: TableStore, run_id: str, names: list[str]) -> None:
+    """Write selections over the whole catalog as tables, which the context's views then start from."""
+    for name in names:
+        table = f"_selected/{name}"
+        if not store.finished(table, run_id):
+            store.write(table, jobs.SELECTIONS[name](context.src), run_id)
+        context.selected[name] = store.read_run(table, run_id)
+
+
 def publish_planning_views(
     spark: SparkSession,
     source_dir: str,
@@ -249,19 +258,22 @@ def publish_planning_views(
     Pass the `run_id` of a stopped run to resume it: views that run already published are skipped.
     Each view written is handed to the views after it as its table, so the projection and the fact
     tables are computed once per run and later views start from files, not from their whole lineage.
+    The plan and order rows that several views start from are chosen once and written too.
     """
     root = root or default_root(spark, "views")
     run_id = run_id or new_run_id()
     store = TableStore(spark, root)
     context = jobs.PlanningContext(spark, source_dir, as_of, first_year)
+    write_selections(context, store, run_id, ["latest_plan_snapshot_pmn_date", "latest_order_snapshot"])
     counts = []
     for view, fn in PUBLISHED_VIEWS.items():
         df = fn(spark, source_dir, as_of, first_year, context=context).withColumn("as_of", F.lit(as_of))
-        if not store.finished(view, run_id):
+        if store.finished(view, run_id):
+            rows = store.read_run(view, run_id).count()
+        else:
             parts = ["fiscal_year"] if "fiscal_year" in df.columns else None
-            store.write(view, df, run_id, partition_by=parts)
+            rows = store.write(view, df, run_id, partition_by=parts)
         table = store.read_run(view, run_id)
-        rows = table.count()
         # Same columns, order and types as the computed view (partition columns come back last).
         context.published[view] = table.select(*[F.col(n).cast(t).alias(n) for n, t in df.dtypes if n != "as_of"])
         counts.append((view, rows))

@@ -7,8 +7,8 @@ layout as the source folder). The refresh
    each catalog-wide selection (latest plan file of the PMN site, of each site and of each plan key,
    latest order extract, latest forecast cycle per month), the materials whose selected rows differ
    between the old and the combined sources (repeated rows count);
-2. writes that material list once to the table store, so every view and a restarted run use the same
-   list and its lineage is cut;
+2. writes those selections and the material list once to the table store, so every view and a restarted
+   run use the same ones and their lineage is cut;
 3. recomputes each view over the combined sources narrowed to those materials (semi-joins, nothing
    collected), and merges it per material into the published version: published rows of other
    materials are kept as they are, rows of the listed materials are replaced;
@@ -33,15 +33,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planwise.operators import latest, production
+from planwise.operators import production
 from planwise.operators import sales
 from planwise.operators.calendar import FiscalCalendar
 from planwise.plans import jobs
-from planwise.plans.publish import default_root
+from planwise.plans.publish import default_root, write_selections
 from planwise.plans.store import TableStore, new_run_id
 from planwise.sources.tables import MATERIAL_COLUMNS, PlanningSources, keep_materials, path_exists, source_path, trim_id
 
 SUMMARY_COLUMNS = "view_name string, materials_recomputed bigint, row_count bigint"
+PLAN_SELECTIONS = ["latest_plan_snapshot_pmn_date", "latest_plan_snapshot_per_site", "latest_plan_snapshot_per_key"]
 
 
 def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -57,10 +58,15 @@ def _both_ways(before: DataFrame, after: DataFrame, columns: list[str]) -> DataF
 
 
 def changed_materials(
-    spark: SparkSession, source_dir: str, changes_dir: str, applied_dirs: tuple[str, ...] = ()
+    spark: SparkSession,
+    source_dir: str,
+    changes_dir: str,
+    applied_dirs: tuple[str, ...] = (),
+    selected: dict[str, DataFrame] | None = None,
 ) -> DataFrame | None:
     """Material ids whose view rows the new rows in `changes_dir` can change (NULL included when rows
-    without a material arrive); None when the fiscal calendar changed, i.e. every material."""
+    without a material arrive); None when the fiscal calendar changed, i.e. every material. `selected` has
+    selections over the combined sources that are already written."""
     def arrived(name: str) -> bool:
         return path_exists(spark, source_path(changes_dir, name))
 
@@ -69,6 +75,11 @@ def changed_materials(
     old = PlanningSources(spark, source_dir, extra_dirs=applied_dirs)
     new = PlanningSources(spark, source_dir, extra_dirs=applied_dirs + (changes_dir,))
     delivered = PlanningSources(spark, changes_dir)
+
+    def reselected(name: str, columns: list[str]) -> DataFrame:
+        after = (selected or {}).get(name)
+        return _both_ways(jobs.SELECTIONS[name](old), jobs.SELECTIONS[name](new) if after is None else after, columns)
+
     parts = [
         delivered.raw(name).select(trim_id(col).alias("material_id"))
         for name, col in MATERIAL_COLUMNS.items()
@@ -76,22 +87,10 @@ def changed_materials(
     ]
     if arrived("production_plan"):
         parts.append(delivered.raw("production_plan").select(trim_id("pil_material_id").alias("material_id")))
-        for select in (
-            latest.latest_plan_snapshot_pmn_date,
-            latest.latest_plan_snapshot_per_site,
-            latest.latest_plan_snapshot_per_key,
-        ):
-            parts.append(
-                _both_ways(select(old.production_plan()), select(new.production_plan()), ["material_id", "pil_material_id"])
-            )
+        for name in PLAN_SELECTIONS:
+            parts.append(reselected(name, ["material_id", "pil_material_id"]))
     if arrived("production_orders"):
-        parts.append(
-            _both_ways(
-                latest.latest_order_snapshot(old.production_orders()),
-                latest.latest_order_snapshot(new.production_orders()),
-                ["material_id"],
-            )
-        )
+        parts.append(reselected("latest_order_snapshot", ["material_id"]))
     if arrived("commercial_forecast"):
         calendar = FiscalCalendar(old.calendar())
         parts.append(
@@ -124,11 +123,17 @@ def refresh_published_views(
     applied = tuple(applied_dirs)
     store = TableStore(spark, root)
     whole = path_exists(spark, source_path(changes_dir, "fiscal_calendar"))
+    everything = jobs.PlanningContext(spark, source_dir, as_of, first_year, extra_dirs=applied + (changes_dir,))
+    # without new plan rows, only one view reads each of the other plan selections
+    new_plan = path_exists(spark, source_path(changes_dir, "production_plan"))
+    write_selections(everything, store, run_id, ["latest_order_snapshot", *(PLAN_SELECTIONS if new_plan else PLAN_SELECTIONS[:1])])
     if not whole and not store.finished("_refresh_materials", run_id):
-        store.write("_refresh_materials", changed_materials(spark, source_dir, changes_dir, applied), run_id)
+        changed = changed_materials(spark, source_dir, changes_dir, applied, everything.selected)
+        store.write("_refresh_materials", changed, run_id)
     listed = None if whole else spark.read.parquet(_newest_path(store, "_refresh_materials", run_id))
     ctx = jobs.PlanningContext(spark, source_dir, as_of, first_year, materials=listed, extra_dirs=applied + (changes_dir,))
-    newest_file = None if whole else F.lit(_newest_order_file(spark, source_dir, as_of, first_year, applied + (changes_dir,)))
+    ctx.selected = everything.selected
+    newest_file = None if whole else F.lit(_newest_order_file(everything))
     for view, build in jobs.PUBLISHED_VIEW_BUILDERS.items():
         if store.finished(f"_refresh_summary/{view}", run_id):
             continue
@@ -164,10 +169,10 @@ def refresh_published_views(
     )
 
 
-def _newest_order_file(spark: SparkSession, source_dir: str, as_of: dt.date, first_year: int, extra_dirs: tuple[str, ...]) -> str | None:
+def _newest_order_file(whole: jobs.PlanningContext) -> str | None:
     """The greatest order file name in the production fact over the whole catalog."""
-    whole = jobs.PlanningContext(spark, source_dir, as_of, first_year, extra_dirs=extra_dirs)
-    return production.last_order_file(production.order_groups(whole.orders_latest(), whole.calendar, whole.cur, first_year)).first()[0]
+    groups = production.order_groups(whole.orders_latest(), whole.calendar, whole.cur, whole.first_year)
+    return production.last_order_file(groups).first()[0]
 
 
 def _newest_path(store: TableStore, table: str, run_id: str) -> str:

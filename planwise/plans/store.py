@@ -52,13 +52,9 @@ class TableStore:
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
     def entries(self, table: str) -> list:
-        """Manifest rows of one table, newest first (a handful of rows)."""
-        return (
-            self.manifest()
-            .filter(F.col("table_name") == table)
-            .orderBy(F.col("written_at").desc(), F.col("run_id").desc())
-            .collect()
-        )
+        """Manifest rows of one table, newest first (a handful of rows, sorted here rather than by a shuffle)."""
+        rows = self.manifest().filter(F.col("table_name") == table).withColumn("age", -F.unix_micros("written_at"))
+        return sorted(sorted(rows.collect(), key=lambda e: e.run_id, reverse=True), key=lambda e: e.age)
 
     def finished(self, table: str, run_id: str, part_key: str = "") -> bool:
         return any(e.run_id == run_id and e.part_key == part_key for e in self.entries(table))

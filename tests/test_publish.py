@@ -125,11 +125,12 @@ def test_publication_stopped_midway_resumes_to_the_same_tables(spark, sf0001, mo
     assert "as_of" in fact.columns and fact.select("as_of").distinct().count() == 1
 
 
-def test_published_views_equal_the_jobs_computed_from_sources(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_published_views_equal_the_jobs_computed_from_sources(spark, data_root, folder):
     # Later views are built from the tables of earlier ones; each must still equal its own job.
-    root = tempfile.mkdtemp(prefix="run-")
-    publish.publish_planning_views(spark, sf0001, root=root)
-    context = jobs.PlanningContext(spark, sf0001)
+    source, root = os.path.join(data_root, folder), tempfile.mkdtemp(prefix="run-")
+    publish.publish_planning_views(spark, source, root=root)
+    context = jobs.PlanningContext(spark, source)
     for view, build in jobs.PUBLISHED_VIEW_BUILDERS.items():
         direct = build(context)
         table = TableStore(spark, root).read(view)

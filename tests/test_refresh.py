@@ -114,6 +114,22 @@ def test_later_views_read_the_refreshed_ones(spark, sf0001, monkeypatch):
     assert len(computed) == 1
 
 
+def test_sources_that_several_views_start_from_are_reduced_once(spark, sf0001, monkeypatch):
+    changes, _ = _few_material_changes(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-")
+    publish.publish_planning_views(spark, sf0001, root=root)
+    done = []
+    for module, name in [
+        (jobs.latest, "latest_order_snapshot"),
+        (jobs.latest, "latest_plan_snapshot_pmn_date"),
+        (jobs.sales, "newest_release_periods"),
+    ]:
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, name=name, step=step: done.append(name) or step(*args))
+    refresh.refresh_published_views(spark, sf0001, changes, root)
+    assert sorted(done) == ["latest_order_snapshot", "latest_plan_snapshot_pmn_date", "newest_release_periods"]
+
+
 def test_stopped_refresh_resumes_to_the_same_tables(spark, sf0001, monkeypatch):
     changes, _ = _few_material_changes(spark, sf0001)
     whole = tempfile.mkdtemp(prefix="run-")
