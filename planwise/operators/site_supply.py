site_supply_balance: compute supply and demand once per run

Symptom: The site balance shuffled several times what it needs, as it read forecast releases, orders and stock counts again for each join.
Evidence: Supply and demand were joined back to a grid made from themselves, so both were computed twice, and stock counts were joined to their own latest day; that was 69 exchanges and 11 sort-merge joins.
Fix: Materials are listed from what exists, and the walk through the periods fills in those without orders or forecast. The latest count is found in one reading, with one row per site in its window. Sums and lists per material share one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1032 -> 647 s, shuffle 3.22 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.38 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4264 -> 2495 s, shuffle 20.15 -> 11.72 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.28 GB, longest task 69 -> 74 s, peak JVM execution memory of a task 1275 -> 805 MB; with hot keys, at 1 GB of input CPU 982 -> 656 s, shuffle 2.79 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.38 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,17 +2,18 @@
 
 What a site can give depends on all sites' balances in the period, and the next period starts with what is
 left, so a material's periods are walked through in order. By then each material is one row, whose list has
-at most one entry for each site and calendar period, however many source rows it has.
+at most one entry for each site and calendar period, and one for each site's stock, however many source rows
+it has.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal, localcontext
-from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planwise.functions.columns import conform, zero
@@ -25,14 +26,21 @@ MOVES = "transfer_in decimal(38,4), transfer_out decimal(38,4), closing_stock de
 #: Rows that are held as Python objects before they are passed on.
 PART_ROWS = 5_000
 
+#: A site's period without orders or forecast.
+NOTHING = {"supply": Decimal(0), "demand": Decimal(0)}
+
 
 def site_opening_stock(stock: DataFrame, cur: CurrentPeriod) -> DataFrame:
     """Each site's greatest count on the material's latest day with any count, up to the current period's
-    first day; NULL or negative counts are 0. A site without a count on that day has no row."""
+    first day; NULL or negative counts are 0. A site without a count on that day has no row.
+
+    Each site is reduced to its own latest day first, so the window has one row per site of a material.
+    """
     known = stock.filter(F.col("material_id").isNotNull() & F.col("site").isNotNull() & (F.col("date") <= cur.first_day))
     per_day = known.groupBy("material_id", "site", "date").agg(F.max("unrestricted_inventory").alias("opening"))
-    latest = per_day.groupBy("material_id").agg(F.max("date").alias("date"))
-    return per_day.join(latest, ["material_id", "date"]).select(
+    per_site = per_day.groupBy("material_id", "site").agg(F.max("date").alias("date"), F.max_by("opening", "date").alias("opening"))
+    latest = F.max("date").over(Window.partitionBy("material_id"))
+    return per_site.withColumn("latest", latest).filter("date = latest").select(
         "material_id", "site", F.greatest(zero("opening"), F.lit(0)).cast("decimal(18,3)").alias("opening")
     )
 
@@ -52,15 +60,19 @@ def share_out(balances: list[Decimal]) -> list[tuple[Decimal, Decimal]]:
 
 
 def _walk(material: str, entries: list[dict]) -> Iterator[tuple]:
-    """One material's periods in order; `entries` is sorted by period and site."""
-    stock = {e["site"]: e["opening"] for e in entries}
-    for ahead, own in groupby(entries, key=lambda e: e["ahead"]):
-        own = list(own)
-        available = [stock[e["site"]] + e["supply"] for e in own]
+    """Every period and site of one material, in order, up to its last entry; `entries` needs no order."""
+    stock, flows = defaultdict(Decimal), {}
+    for e in entries:
+        stock[e["site"]] = max(stock[e["site"]], e["opening"])
+        flows[e["ahead"], e["site"]] = e
+    sites = sorted(stock)
+    for ahead in range(1, max(ahead for ahead, _ in flows) + 1):
+        own = [flows.get((ahead, site), NOTHING) for site in sites]
+        available = [stock[site] + e["supply"] for site, e in zip(sites, own, strict=True)]
         balances = [a - e["demand"] for a, e in zip(available, own, strict=True)]
-        for e, a, balance, (got, given) in zip(own, available, balances, share_out(balances), strict=True):
-            stock[e["site"]] = max(Decimal(0), balance - given)
-            yield material, ahead, e["site"], a, e["demand"], got, given, stock[e["site"]], max(Decimal(0), -balance - got)
+        for site, e, a, balance, (got, given) in zip(sites, own, available, balances, share_out(balances), strict=True):
+            stock[site] = max(Decimal(0), balance - given)
+            yield material, ahead, site, a, e["demand"], got, given, stock[site], max(Decimal(0), -balance - got)
 
 
 def _balanced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,23 +97,23 @@ def site_supply_balance(
     `opening` is the result of :func:`site_opening_stock`, `supply` the orders by site and period of
     availability (`units_forecast`), `demand` the forecast by site (`forecast`). A site has rows if it has any
     of the three.
+
+    All three are already summed per site and period, so they are dealt out by material once, for both the
+    sums and the lists.
     """
     periods = F.broadcast(calendar.periods_ahead(cur).select("ahead", *PERIOD))
-    keys = ["material_id", "site", "ahead"]
     flows = (
         supply.select("material_id", "site", *PERIOD, zero("units_forecast").alias("supply"), F.lit(0).alias("demand"))
         .unionByName(demand.select("material_id", "site", *PERIOD, F.lit(0).alias("supply"), F.greatest(zero("forecast"), F.lit(0)).alias("demand")))
         .filter(F.col("material_id").isNotNull() & F.col("site").isNotNull())
         .join(periods, PERIOD)
-        .groupBy(*keys)
-        .agg(F.sum("supply").cast("decimal(38,4)").alias("supply"), F.sum("demand").cast("decimal(38,2)").alias("demand"))
+        .drop(*PERIOD)
     )
-    last = flows.groupBy("material_id").agg(F.max("ahead").alias("last"))
-    sites = flows.select("material_id", "site").unionByName(opening.select("material_id", "site")).distinct()
-    every = sites.join(last, "material_id").select("material_id", "site", F.explode(F.sequence(F.lit(1), "last")).alias("ahead"))
-    entries = every.join(flows, keys, "left").join(opening, ["material_id", "site"], "left")
-    amounts = [F.coalesce(c, F.lit(0).cast(t)).cast(t).alias(c) for c, t in [("opening", "decimal(18,3)"), ("supply", "decimal(38,4)"), ("demand", "decimal(38,2)")]]
-    listed = entries.groupBy("material_id").agg(F.sort_array(F.collect_list(F.struct("ahead", "site", *amounts))).alias("entries"))
+    rows = flows.unionByName(opening.withColumn("ahead", F.lit(0)), allowMissingColumns=True).repartition("material_id")
+    types = {"opening": "decimal(18,3)", "supply": "decimal(38,4)", "demand": "decimal(38,2)"}
+    amounts = [F.coalesce(F.sum(c).cast(t), F.lit(0).cast(t)).alias(c) for c, t in types.items()]
+    entries = rows.groupBy("material_id", "site", "ahead").agg(*amounts)
+    listed = entries.groupBy("material_id").agg(F.collect_list(F.struct("ahead", "site", *types)).alias("entries"))
     moved = listed.mapInArrow(_balanced, FLOWS + MOVES)
     return cur.guard(
         conform(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from planwise.operators import production, sales, site_supply
+from planwise.operators.calendar import CurrentPeriod
 from planwise.operators.site_supply import share_out
 from planwise.plans import jobs
 
@@ -86,6 +88,27 @@ def test_transfers_keep_their_laws(spark, source):
         assert not (any(r.unmet for r in rows) and any(r.closing_stock for r in rows))
 
 
+def test_stock_counts_of_the_latest_day(spark):
+    # Made-up counts for the test: a repeated row, empty and negative counts, rows without a material or site,
+    # a site that was not counted on the last day, and a later count than the current period.
+    rows = [
+        ("A", "PIL", dt.date(2025, 5, 1), 9), ("A", "PMN", dt.date(2025, 5, 20), 4), ("A", "PMN", dt.date(2025, 5, 20), 4),
+        ("A", "PMN", dt.date(2025, 5, 20), None), ("A", "PMN", dt.date(2025, 6, 2), 7), ("B", "PIL", dt.date(2025, 5, 2), None),
+        ("B", "PMN", dt.date(2025, 5, 2), -3), ("B", "PMN", dt.date(2025, 5, 1), 8), (None, "PIL", dt.date(2025, 5, 2), 1),
+        ("C", None, dt.date(2025, 5, 2), 1),
+    ]
+    counts = spark.createDataFrame(rows, "material_id string, site string, date date, unrestricted_inventory int")
+    found = site_supply.site_opening_stock(counts, CurrentPeriod.of_values(CURRENT, CURRENT, 2025, 6)).collect()
+    assert sorted(map(tuple, found)) == [("A", "PMN", 4), ("B", "PIL", 0), ("B", "PMN", 0)]
+
+
+def test_sources_are_read_once(spark, data_root, capsys):
+    jobs.site_supply_balance(spark, os.path.join(data_root, "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"FileScan parquet \[[^]]*ForecastValue", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*unrestricted_inventory", plan)) == 1
+
+
 def test_shortages_are_met_in_the_order_of_sites():
     moves = share_out([Decimal(-5), Decimal(4), Decimal(-3), Decimal(2), Decimal(0)])
     assert moves == [(5, 0), (0, 4), (1, 0), (0, 2), (0, 0)]
