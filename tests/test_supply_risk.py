@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -45,6 +46,23 @@ def materials(spark, source):
     }
 
 
+def test_outlook_fills_periods_without_a_forecast(spark, data_root):
+    c = jobs.PlanningContext(spark, os.path.join(data_root, "sf0.001"))
+    # Made-up forecasts for the test: gaps, a repeated row, an empty value, a row without a material and a past period.
+    rows = [("A", 2025, 7, 5), ("A", 2025, 9, 2), ("A", 2025, 9, 2), ("B", 2025, 6, None), (None, 2025, 6, 1), ("C", 2025, 5, 1)]
+    forecast = spark.createDataFrame(rows, "material_id string, fiscal_year int, fiscal_period int, forecast int")
+    supply = spark.createDataFrame([("A", 2025, 8, 3)], "material_id string, fiscal_year int, fiscal_period int, units_forecast int")
+    stock = spark.createDataFrame([("A", 4)], "material_id string, current_stock int")
+    found = supply_risk.outlook(forecast, supply, stock, c.calendar, c.cur)
+    got = sorted(tuple(r) for r in found.select("material_id", "fiscal_period", "ahead", "demand", "supply", "current_stock").collect())
+    assert got == [("A", 6, 1, 0, 0, 4), ("A", 7, 2, 5, 0, 4), ("A", 8, 3, 0, 3, 4), ("A", 9, 4, 4, 0, 4), ("B", 6, 1, 0, 0, 0)]
+
+
+def test_outlook_reads_the_forecast_once(spark, data_root, capsys):
+    jobs.PlanningContext(spark, os.path.join(data_root, "sf0.001")).outlook().explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*ForecastWeek", capsys.readouterr().out)) == 1
+
+
 def test_units_at_risk_follow_from_what_each_period_leaves(spark, source, materials):
     expected = {}
     for material, (left, rows) in materials[1].items():
